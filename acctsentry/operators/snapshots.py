@@ -160,3 +160,11 @@ def flag_latest(master: DataFrame, newest_month: int | None) -> DataFrame:
     if newest_month is None:
         return master.withColumn("in_latest", F.lit(False))
     return master.withColumn("in_latest", F.col("last_snap_ym") == F.lit(newest_month))
+
+
+def master_schema() -> str:
+    """DDL schema of the account master."""
+    return (
+        "acct_nbr string, cust_id string, cancel_no_contact int, is_digital int, acct_open_dt int, "
+        "first_snap_ym int, last_snap_ym int"
+    )
