@@ -135,3 +135,23 @@ FEATURE_TYPES = [
     ("risk_score", T.DoubleType()),
 ]
 FEATURES = [name for name, _ in FEATURE_TYPES]
+
+# Rows of the reply analysis, as written and read back.
+ANALYSIS_SCHEMA = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("is_error", T.BooleanType()),
+        T.StructField("error", T.StringType()),
+        T.StructField("content", T.StringType()),
+        T.StructField("char_count", T.IntegerType()),
+        T.StructField("token_estimate", T.LongType()),
+        T.StructField("positive_count", T.IntegerType()),
+        T.StructField("negative_count", T.IntegerType()),
+        T.StructField("sentiment_score", T.DoubleType()),
+        T.StructField("sentiment_label", T.StringType()),
+        T.StructField("raw_payload", T.StringType()),
+    ]
+)
+
+# The account risk listing file: account, rounded score, 'Y' or ''.
+RISK_LISTING_SCHEMA = "acct_nbr string, fraud_prob double, y string"

@@ -7,10 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = ("txn_detail", "acct_list", "cust_profile", "alert_list", "answer_roster", "llm_replies")
 
 
+def table_path(base_dir: str, name: str) -> str:
+    """Location of table ``name`` in a folder of extract tables."""
+    return f"{base_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """``<base_dir>/<name>.parquet`` as a DataFrame (columns pruned and
     filters pushed into the scan by Catalyst)."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(base_dir, name))
 
 
 class Tables:
