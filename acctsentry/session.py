@@ -59,3 +59,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext.setCheckpointDir`` at the configured base."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_base(spark) + "/rdd")
+
+
+OUTPUT_DIR_CONF = "spark.acctsentry.outputDir"
+
+
+def output_base(spark: SparkSession) -> str:
+    """Where jobs deliver their files: ``spark.acctsentry.outputDir`` (for
+    example an object-store location) if set, else the checkpoint base."""
+    named = spark.conf.get(OUTPUT_DIR_CONF, None)
+    return named.rstrip("/") if named else checkpoint_base(spark)
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one delivery of a job's files."""
+    return f"{output_base(spark)}/{name}-{uuid.uuid4().hex[:12]}"
