@@ -262,3 +262,51 @@ def label_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leakage_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features correlated with the label above 0.9 (reported, not dropped)."""
     return M.leakage_screen(label_correlation(spark, tables_dir))
+
+
+def monthly_fraud_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly run: train on December and save the model, score January
+    and write the risk ranking, fill and write the answer file and the risk
+    listing, and evaluate the January high-risk accounts against the watch
+    list (written as one JSON record).  Returns one summary row."""
+    trained = TrainedModel(spark, tables_dir)
+    run = trained.save(spark, model_home(spark, tables_dir))
+    held_out = holdout_metrics(trained)
+    scores, threshold = january_scores(spark, tables_dir, run)
+    scores = scores.checkpoint()
+    risk = RK.account_risk(scores, threshold)
+    base = output_dir(spark, "monthly_run")
+    sinks.write_csv(risk.select(ACCT, "fraud_prob", "is_fraud_predicted"), f"{base}/account_risk",
+                    order=[F.col("fraud_prob").desc(), F.col(ACCT).asc()])
+    roster = _t(spark, tables_dir).answer_roster
+    flagged = RK.flag_roster(roster, risk, threshold)
+    sinks.write_csv(flagged, f"{base}/answer")
+    listing = risk.select(ACCT, sinks.decimal_text("fraud_prob").alias("fraud_prob"),
+                          RK.risk_flag(F.col("fraud_prob"), threshold).alias("y"))
+    sinks.write_csv(listing, f"{base}/risk_listing",
+                    order=[F.col("fraud_prob").cast("double").desc(), F.col(ACCT).asc()])
+    rounded = risk.select(ACCT, "fraud_prob")
+    report = EV.evaluation_report(rounded, _t(spark, tables_dir).alert_list, threshold)
+    sinks.write_json(report, f"{base}/evaluation_report", single_file=True)
+    answered = flagged.agg(F.count(F.lit(1)).alias("roster_rows"), F.count_if(F.col("y") == "Y").alias("roster_flagged"))
+    summary = EV._join_one(
+        EV._join_one(
+            held_out.select(F.col("auc").alias("test_auc"), F.col("f1").alias("test_f1")),
+            risk.agg(F.count(F.lit(1)).alias("january_accounts"),
+                     F.count_if(F.col("fraud_prob") > F.lit(threshold)).alias("high_risk_accounts")),
+        ),
+        EV._join_one(answered, report.select("metrics.*")),
+    )
+    return summary.select(
+        F.lit(float(threshold)).alias("threshold"),
+        "test_auc",
+        "test_f1",
+        "january_accounts",
+        "high_risk_accounts",
+        "roster_rows",
+        "roster_flagged",
+        F.col("precision").alias("watchlist_precision"),
+        F.col("recall").alias("watchlist_recall"),
+        F.col("f1_score").alias("watchlist_f1"),
+        F.lit(base).alias("output_dir"),
+    )
