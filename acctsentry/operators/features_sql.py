@@ -153,7 +153,7 @@ risk AS (
 
 ALL_CTES = ",".join([ROWS_CTE, AMOUNT_CTE, LARGE_CTE, TIME_CTE, CHANNEL_CTE, COUNTERPARTY_CTE, RISK_CTE])
 
-_FEATURE_SELECT = f"""
+FEATURE_SELECT = f"""
 SELECT a.acct_nbr,
   coalesce(a.avg_tx_amount, 0) AS avg_tx_amount, coalesce(a.std_tx_amount, 0) AS std_tx_amount,
   coalesce(a.max_tx_amount, 0) AS max_tx_amount, coalesce(a.min_tx_amount, 0) AS min_tx_amount,
@@ -186,11 +186,11 @@ LEFT JOIN large l USING (acct_nbr) LEFT JOIN night nt USING (acct_nbr) LEFT JOIN
 LEFT JOIN daily d USING (acct_nbr) LEFT JOIN chan ch USING (acct_nbr) LEFT JOIN main_chan mc USING (acct_nbr)
 LEFT JOIN cp USING (acct_nbr) LEFT JOIN risk r USING (acct_nbr)"""
 
-ACCOUNT_FEATURES_SQL = "WITH " + ALL_CTES + _FEATURE_SELECT
+ACCOUNT_FEATURES_SQL = "WITH " + ALL_CTES + FEATURE_SELECT
 
 # The rule-based stand-in score used wherever a fixed score replaces the model.
 STANDIN_SCORES_CTE = (
-    "features AS (" + _FEATURE_SELECT + "),\n"
+    "features AS (" + FEATURE_SELECT + "),\n"
     "scored AS (SELECT acct_nbr, 0.5 * risk_score + 0.5 * high_risk_hour_ratio AS p, "
     + _r4("0.5 * risk_score + 0.5 * high_risk_hour_ratio")
     + " AS fraud_prob FROM features)"
@@ -246,7 +246,7 @@ SELECT t.row_id, t.acct_nbr, t.tx_amt,
 FROM txn_detail t JOIN s USING (acct_nbr)"""
 
 EXPAND_FEATURES_SQL = (
-    "WITH " + ALL_CTES + ",\nfeatures AS (" + _FEATURE_SELECT + ")\n"
+    "WITH " + ALL_CTES + ",\nfeatures AS (" + FEATURE_SELECT + ")\n"
     "SELECT t.row_id, f.* FROM txn_detail t JOIN features f USING (acct_nbr)"
 )
 

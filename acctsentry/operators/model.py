@@ -154,13 +154,17 @@ def label_correlation(
     Every transaction of an account carries the account's features and
     label, so the row-level correlation equals the weighted account-level
     one.  Means come first, then centred sums (no cancellation).  Null when
-    the feature or the label is constant.
+    the feature or the label is constant (its minimum equals its maximum).
     """
     w = F.col(weight).cast("double")
     means = accounts.agg(
         F.sum(w).alias("_w"),
         F.sum(w * F.col(label)).alias("_y"),
+        F.min(label).alias("_ylo"),
+        F.max(label).alias("_yhi"),
         *[F.sum(w * F.col(f)).alias(f"_x{i}") for i, f in enumerate(features)],
+        *[F.min(f).alias(f"_lo{i}") for i, f in enumerate(features)],
+        *[F.max(f).alias(f"_hi{i}") for i, f in enumerate(features)],
     )
     row = means.collect()[0]
     total = row["_w"] or 0.0
@@ -180,7 +184,8 @@ def label_correlation(
             F.struct(
                 F.lit(f).alias("feature"),
                 F.when(
-                    (F.col(f"_sxx{i}") > 0) & (F.col("_syy") > 0),
+                    F.lit(row[f"_lo{i}"] != row[f"_hi{i}"] and row["_ylo"] != row["_yhi"])
+                    & (F.col(f"_sxx{i}") > 0) & (F.col("_syy") > 0),
                     F.abs(F.col(f"_sxy{i}") / F.sqrt(F.col(f"_sxx{i}") * F.col("_syy"))),
                 ).alias("abs_correlation"),
             )
