@@ -20,25 +20,49 @@ DEDUPE_RESENT_TRANSACTIONS_SQL = f"""
 SELECT min(row_id) AS row_id, {_TXN_COLUMNS}
 FROM txn_detail GROUP BY {_TXN_COLUMNS}"""
 
-PREPARE_TRAINING_TABLE_SQL = """
-WITH a AS (
-  SELECT DISTINCT acct_nbr, cancel_no_contact, is_digital, acct_open_dt FROM acct_list WHERE snap_ym = 202412
+# Customer rows per (cust_id, snap_ym) with the amount parsed from its text;
+# a key whose rows disagree after parsing keeps null values.
+_PARSED_AUM = "CASE WHEN regexp_matches(regexp_replace(aum_amt, '[\\s,]', '', 'g'), '^[+-]?[0-9]+$') " \
+    "THEN TRY_CAST(regexp_replace(aum_amt, '[\\s,]', '', 'g') AS BIGINT) END"
+CUSTOMER_CTE = f"""
+cp AS (
+  SELECT cust_id, snap_ym, {_PARSED_AUM} AS aum_amt, date_of_birth, yearlyincomelevel, cnty_cd FROM cust_profile
 ),
-c AS (
-  SELECT cust_id,
-    max(CASE WHEN regexp_matches(regexp_replace(aum_amt, '[\\s,]', '', 'g'), '^[+-]?[0-9]+$')
-        THEN TRY_CAST(regexp_replace(aum_amt, '[\\s,]', '', 'g') AS BIGINT) END) AS aum_amt,
-    max(date_of_birth) AS date_of_birth, max(yearlyincomelevel) AS yearlyincomelevel, max(cnty_cd) AS cnty_cd
-  FROM cust_profile WHERE snap_ym = 202412 GROUP BY cust_id
+cg AS (
+  SELECT cust_id, snap_ym, count(*) AS row_count,
+    count(DISTINCT concat_ws('|', coalesce(CAST(aum_amt AS VARCHAR), 'N'), coalesce(CAST(date_of_birth AS VARCHAR), 'N'),
+      coalesce(CAST(yearlyincomelevel AS VARCHAR), 'N'), coalesce(CAST(cnty_cd AS VARCHAR), 'N'))) > 1 AS conflict,
+    max(aum_amt) AS aum_amt, max(date_of_birth) AS date_of_birth, max(yearlyincomelevel) AS yearlyincomelevel,
+    max(cnty_cd) AS cnty_cd
+  FROM cp GROUP BY cust_id, snap_ym
 ),
-l AS (SELECT DISTINCT acct_nbr FROM alert_list)
-SELECT t.*, a.cancel_no_contact, a.is_digital, a.acct_open_dt, c.aum_amt, c.date_of_birth, c.yearlyincomelevel,
-  c.cnty_cd, CAST(l.acct_nbr IS NOT NULL AS INTEGER) AS is_fraud
-FROM txn_detail t
-LEFT JOIN a ON t.acct_nbr = a.acct_nbr
-LEFT JOIN c ON t.cust_id = c.cust_id
-LEFT JOIN l ON t.acct_nbr = l.acct_nbr
-WHERE t.tx_date <= 20088"""
+c AS (
+  SELECT cust_id, snap_ym,
+    CASE WHEN NOT conflict THEN aum_amt END AS aum_amt, CASE WHEN NOT conflict THEN date_of_birth END AS date_of_birth,
+    CASE WHEN NOT conflict THEN yearlyincomelevel END AS yearlyincomelevel,
+    CASE WHEN NOT conflict THEN cnty_cd END AS cnty_cd, conflict, row_count
+  FROM cg
+)"""
+
+CUSTOMER_SNAPSHOT_CLEANSE_SQL = "WITH " + CUSTOMER_CTE + """
+SELECT cust_id, snap_ym, aum_amt, date_of_birth, yearlyincomelevel, cnty_cd, conflict, row_count FROM c"""
+
+_ASSEMBLE = "WITH " + CUSTOMER_CTE + """,
+a AS (SELECT DISTINCT acct_nbr, snap_ym, cancel_no_contact, is_digital, acct_open_dt FROM acct_list),
+t AS (SELECT *, CASE WHEN tx_date <= 20088 THEN 202412 ELSE 202501 END AS _ym FROM txn_detail)
+SELECT t.* EXCLUDE (_ym), a.cancel_no_contact, a.is_digital, a.acct_open_dt, c.aum_amt, c.date_of_birth,
+  c.yearlyincomelevel, c.cnty_cd{label}
+FROM t
+LEFT JOIN a ON t.acct_nbr = a.acct_nbr AND t._ym = a.snap_ym
+LEFT JOIN c ON t.cust_id = c.cust_id AND t._ym = c.snap_ym{label_join}"""
+
+ASSEMBLE_TRANSACTIONS_SQL = _ASSEMBLE.format(label="", label_join="")
+
+PREPARE_TRAINING_TABLE_SQL = _ASSEMBLE.format(
+    label=", CAST(l.acct_nbr IS NOT NULL AS INTEGER) AS is_fraud",
+    label_join="\nLEFT JOIN (SELECT DISTINCT acct_nbr FROM alert_list) l ON t.acct_nbr = l.acct_nbr\n"
+    "WHERE t.tx_date <= 20088",
+)
 
 DATASET_PROFILE_SQL = """
 SELECT 'all' AS scope, count(*) AS row_count, CAST(19 AS INTEGER) AS column_count,
