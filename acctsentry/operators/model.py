@@ -8,8 +8,9 @@ transaction.  The classifier is MLlib's gradient-boosted trees; every
 boosting round is a distributed pass over the training rows.
 
 Early stopping uses MLlib's validation indicator: the validation split is
-fitted alongside the training split and boosting stops when the validation
-log-loss stops improving by ``VALIDATION_TOL``.
+held out of the fit and boosting stops when the validation log-loss stops
+improving by ``VALIDATION_TOL``, but never inside the first ``MIN_ROUNDS``
+rounds (the patience window).
 """
 
 from __future__ import annotations
@@ -49,6 +50,14 @@ TREE_PARAMS = {
     "seed": SEED,
 }
 VALIDATION_TOL = 1e-4
+# Rounds without a better validation score before boosting stops; MLlib
+# stops at the first round without improvement, so a fit that stops inside
+# this window is replaced by one of exactly this many rounds.
+MIN_ROUNDS = 50
+# Training rows per partition of the fitted data: every boosting level is a
+# job over all partitions, so small training sets use few partitions and
+# large ones spread over the cluster.
+ROWS_PER_FIT_PARTITION = 200_000
 DEFAULT_THRESHOLD = 0.5
 SETTINGS_FILE = "settings"
 
@@ -97,19 +106,17 @@ def with_weights(rows: DataFrame, count: str = "row_weight", label: str = LABEL)
     return rows.withColumn("weight", F.col(count).cast("double") * factor)
 
 
-def classifier_pipeline(features: Sequence[str] = S.FEATURES, params: dict | None = None) -> Pipeline:
-    """Feature vector assembly and the weighted boosted-tree classifier."""
+def classifier_pipeline(
+    features: Sequence[str] = S.FEATURES, params: dict | None = None, early_stopping: bool = True
+) -> Pipeline:
+    """Feature vector assembly and the weighted boosted-tree classifier;
+    with ``early_stopping`` the rows flagged ``is_validation`` are held out
+    of the fit and stop the boosting."""
     settings = dict(TREE_PARAMS, **(params or {}))
+    if early_stopping:
+        settings.update(validationIndicatorCol="is_validation", validationTol=VALIDATION_TOL)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(
-        featuresCol="features",
-        labelCol=LABEL,
-        weightCol="weight",
-        validationIndicatorCol="is_validation",
-        validationTol=VALIDATION_TOL,
-        lossType="logistic",
-        **settings,
-    )
+    gbt = GBTClassifier(featuresCol="features", labelCol=LABEL, weightCol="weight", lossType="logistic", **settings)
     return Pipeline(stages=[assembler, gbt])
 
 
@@ -117,14 +124,37 @@ def fit_classifier(
     rows: DataFrame, features: Sequence[str] = S.FEATURES, params: dict | None = None
 ) -> PipelineModel:
     """Fit on rows of the train and validation splits (``split`` column);
-    validation rows only decide when boosting stops."""
-    fit_rows = rows.where(F.col("split").isin("train", "validation")).select(
+    validation rows only decide when boosting stops.
+
+    The rows are hash-partitioned by account into a number of partitions
+    that follows their count and sorted within each partition, so the
+    row subsamples (drawn per partition from the seed) repeat from run to
+    run whatever the upstream partitioning was.
+    """
+    selected = rows.where(F.col("split").isin("train", "validation")).select(
+        ACCT,
         *features,
         F.col(LABEL).cast("double").alias(LABEL),
         "weight",
         (F.col("split") == "validation").alias("is_validation"),
     )
-    return classifier_pipeline(features, params).fit(fit_rows)
+    spark = rows.sparkSession
+    n = selected.count()
+    parts = max(-(-n // ROWS_PER_FIT_PARTITION), max(1, spark.sparkContext.defaultParallelism // 2))
+    fit_rows = selected.repartition(parts, ACCT).sortWithinPartitions(ACCT).drop(ACCT).persist()
+    try:
+        model = classifier_pipeline(features, params).fit(fit_rows)
+        rounds = dict(TREE_PARAMS, **(params or {}))["maxIter"]
+        if model.stages[-1].getNumTrees < min(MIN_ROUNDS, rounds):
+            # Stopped inside the patience window: the validation loss of
+            # the first rounds is noise, so fit the full window instead.
+            window = dict(params or {}, maxIter=min(MIN_ROUNDS, rounds))
+            model = classifier_pipeline(features, window, early_stopping=False).fit(
+                fit_rows.where(~F.col("is_validation"))
+            )
+        return model
+    finally:
+        fit_rows.unpersist()
 
 
 def score_accounts(model: PipelineModel, rows: DataFrame, keep: Iterable[str] = (ACCT,)) -> DataFrame:
