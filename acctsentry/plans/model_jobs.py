@@ -169,7 +169,9 @@ def january_scores(spark: SparkSession, tables_dir: str, run: str) -> tuple[Data
     """(acct_nbr and unrounded ``p`` per January account, threshold)."""
     settings = M.load_settings(spark, run)
     model = M.load_model(run)
-    return M.score_accounts(model, january_features(spark, tables_dir, settings)), settings["threshold"]
+    ensure_checkpoint_dir(spark)
+    scores = M.score_accounts(model, january_features(spark, tables_dir, settings)).checkpoint()
+    return scores, settings["threshold"]
 
 
 def score_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,7 +275,6 @@ def monthly_fraud_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = trained.save(spark, model_home(spark, tables_dir))
     held_out = holdout_metrics(trained)
     scores, threshold = january_scores(spark, tables_dir, run)
-    scores = scores.checkpoint()
     risk = RK.account_risk(scores, threshold)
     base = output_dir(spark, "monthly_run")
     sinks.write_csv(risk.select(ACCT, "fraud_prob", "is_fraud_predicted"), f"{base}/account_risk",

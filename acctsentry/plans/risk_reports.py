@@ -14,15 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from acctsentry.operators import evaluation as EV
 from acctsentry.operators import features as FT
 from acctsentry.operators import ranking as RK
+from acctsentry.session import ensure_checkpoint_dir
 from acctsentry.sources.tables import Tables
 
 RULE_THRESHOLD = 0.4
 
 
 def rule_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """acct_nbr, unrounded ``p`` and rounded ``fraud_prob`` per account."""
+    """acct_nbr, unrounded ``p`` and rounded ``fraud_prob`` per account.
+
+    The scores are checkpointed to the shared checkpoint folder: every
+    report reads them several times (counts, range samples, the final
+    pass), and one row per account is far cheaper to store than the
+    transaction scan and feature aggregations are to repeat.
+    """
     t = Tables(spark, tables_dir)
-    return RK.rule_fraud_prob(FT.account_features(t.txn_detail, t.acct_list))
+    ensure_checkpoint_dir(spark)
+    return RK.rule_fraud_prob(FT.account_features(t.txn_detail, t.acct_list)).checkpoint()
 
 
 def _alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
