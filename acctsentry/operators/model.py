@@ -46,7 +46,6 @@ TREE_PARAMS = {
     "subsamplingRate": 0.8,
     "featureSubsetStrategy": "0.8",
     "maxIter": 1500,
-    "maxBins": 64,
     "seed": SEED,
 }
 VALIDATION_TOL = 1e-4

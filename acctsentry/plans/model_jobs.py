@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctsentry import schema as S
+from acctsentry.operators import drift as DR
 from acctsentry.operators import evaluation as EV
 from acctsentry.operators import features as FT
 from acctsentry.operators import model as M
@@ -311,3 +312,14 @@ def monthly_fraud_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("f1_score").alias("watchlist_f1"),
         F.lit(base).alias("output_dir"),
     )
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Population stability of each of the 32 account features from the
+    December training month to the January scoring month: a large index
+    says the model is scoring a population unlike the one it learned."""
+    t = _t(spark, tables_dir)
+    ensure_checkpoint_dir(spark)
+    december = FT.account_features(december_rows(t.txn_detail), t.acct_list).checkpoint()
+    january = FT.account_features(january_rows(t.txn_detail), t.acct_list).checkpoint()
+    return DR.feature_drift(december, january).orderBy(F.col("psi").desc(), F.col("feature"))
