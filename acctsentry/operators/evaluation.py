@@ -381,3 +381,37 @@ def summary_values(summary_row) -> Sequence:
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
+
+
+def threshold_sweep(scores: DataFrame, alert_list: DataFrame, prob: str = "fraud_prob") -> DataFrame:
+    """Alert volume and watch-list precision, recall and F1 of the rule
+    ``score > t`` at every distinct score ``t`` (and at -1, where every
+    scored account is flagged).
+
+    Listed accounts that were never scored always count as missed.  The
+    counts above each threshold are running sums over the distinct scores
+    in descending order, minus the threshold's own group.
+    """
+    listed = watchlist_accounts(alert_list).withColumn("_in_a", F.lit(True))
+    scored = scores.select(ACCT, F.col(prob).alias("score")).join(listed, ACCT, "left")
+    groups = scored.groupBy("score").agg(
+        F.count_if(F.col("_in_a").isNotNull()).alias("pos"), F.count_if(F.col("_in_a").isNull()).alias("neg")
+    )
+    floor = groups.sparkSession.createDataFrame([(-1.0, 0, 0)], "score double, pos long, neg long")
+    groups = groups.unionByName(floor.select(F.col("score").cast(groups.schema["score"].dataType), "pos", "neg"))
+    running = running_totals(groups, [("score", False)], {"_tp_upto": F.col("pos"), "_fp_upto": F.col("neg")})
+    n_listed = listed.agg(F.count(F.lit(1)).alias("_listed"))
+    joined = _join_one(running, n_listed)
+    tp = F.col("_tp_upto") - F.col("pos")
+    fp = F.col("_fp_upto") - F.col("neg")
+    precision = _ratio0(tp, tp + fp)
+    recall = _ratio0(tp, F.col("_listed"))
+    return joined.select(
+        F.col("score").cast("double").alias("threshold"),
+        (tp + fp).cast("long").alias("alerts"),
+        tp.cast("long").alias("true_positives"),
+        fp.cast("long").alias("false_positives"),
+        precision.alias("precision"),
+        recall.alias("recall"),
+        _f1(precision, recall).alias("f1"),
+    )

@@ -323,3 +323,12 @@ def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     december = FT.account_features(december_rows(t.txn_detail), t.acct_list).checkpoint()
     january = FT.account_features(january_rows(t.txn_detail), t.acct_list).checkpoint()
     return DR.feature_drift(december, january).orderBy(F.col("psi").desc(), F.col("feature"))
+
+
+def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts, precision, recall and F1 against the watch list of every
+    candidate threshold over the January account scores of the saved
+    model, for choosing an operating point by review capacity."""
+    risk, _ = _january_risk(spark, tables_dir)
+    sweep = EV.threshold_sweep(risk.select(ACCT, "fraud_prob"), _t(spark, tables_dir).alert_list)
+    return sweep.orderBy(F.col("threshold").desc())

@@ -71,3 +71,23 @@ def test_approx_summary_within_rank_bound(spark, table_dir):
         hi = values[min(n - 1, int((q + 0.01) * n) + 1)]
         assert lo <= row[name] <= hi, (name, lo, row[name], hi)
     con.close()
+
+
+def test_threshold_sweep_matches_confusion(spark, table_dir):
+    """Each sweep row equals the confusion counts at its threshold."""
+    from acctsentry.operators import evaluation as EV
+    from acctsentry.plans.risk_reports import rule_scores
+
+    scores = rule_scores(spark, table_dir)
+    alerts = spark.read.parquet(f"{table_dir}/alert_list.parquet")
+    sweep = {r["threshold"]: r for r in EV.threshold_sweep(scores, alerts).collect()}
+    distinct = {r["fraud_prob"] for r in scores.select("fraud_prob").distinct().collect()}
+    assert set(sweep) == distinct | {-1.0}
+    for t in sorted(sweep)[:: max(1, len(sweep) // 7)]:
+        c = EV.account_confusion(scores, alerts, t).first()
+        row = sweep[t]
+        assert row["true_positives"] == c["true_positives"]
+        assert row["false_positives"] == c["false_positives"]
+        assert row["alerts"] == c["predicted_fraud_accounts"]
+        m = EV.account_metrics(EV.account_confusion(scores, alerts, t)).first()
+        assert abs(row["precision"] - m["precision"]) < 1e-12 and abs(row["recall"] - m["recall"]) < 1e-12
