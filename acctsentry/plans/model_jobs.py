@@ -332,3 +332,13 @@ def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     risk, _ = _january_risk(spark, tables_dir)
     sweep = EV.threshold_sweep(risk.select(ACCT, "fraud_prob"), _t(spark, tables_dir).alert_list)
     return sweep.orderBy(F.col("threshold").desc())
+
+
+def branch_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per branch, how many of its January accounts the saved model flags
+    as high risk and how much of its January activity they carry."""
+    risk, threshold = _january_risk(spark, tables_dir)
+    txn = january_rows(_t(spark, tables_dir).txn_detail)
+    return RK.branch_risk_summary(txn, risk, threshold).orderBy(
+        F.col("high_risk_transactions").desc(), F.col("branch_no")
+    )

@@ -91,3 +91,19 @@ def test_threshold_sweep_matches_confusion(spark, table_dir):
         assert row["alerts"] == c["predicted_fraud_accounts"]
         m = EV.account_metrics(EV.account_confusion(scores, alerts, t)).first()
         assert abs(row["precision"] - m["precision"]) < 1e-12 and abs(row["recall"] - m["recall"]) < 1e-12
+
+
+def test_branch_risk_summary_by_brute_force(spark):
+    from acctsentry.operators import ranking as RK
+
+    # Made-up lines for the test: one busy branch, an unscored account.
+    txn = spark.createDataFrame(
+        [("B1", "A1")] * 5 + [("B1", "A2")] * 2 + [("B2", "A2"), ("B2", "A3"), ("B3", "A9")],
+        "branch_no string, acct_nbr string",
+    )
+    risk = spark.createDataFrame([("A1", 0.9), ("A2", 0.2), ("A3", 0.7)], "acct_nbr string, fraud_prob double")
+    got = {r["branch_no"]: r for r in RK.branch_risk_summary(txn, risk, 0.5).collect()}
+    assert (got["B1"]["accounts"], got["B1"]["high_risk_accounts"], got["B1"]["transactions"],
+            got["B1"]["high_risk_transactions"]) == (2, 1, 7, 5)
+    assert got["B2"]["high_risk_account_share"] == 0.5 and got["B2"]["high_risk_transaction_share"] == 0.5
+    assert got["B3"]["high_risk_accounts"] == 0 and got["B3"]["high_risk_transactions"] == 0
