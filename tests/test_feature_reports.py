@@ -70,3 +70,18 @@ def test_expand_features_keeps_rows(spark, table_dir):
     assert out.count() == txn.count()
     assert out.select("row_id").distinct().count() == txn.count()
     assert out.dropna().count() == txn.count()
+
+
+def test_feature_plan_stays_in_the_jvm(spark, table_dir):
+    """The feature plan has no Python evaluation step and reads only the
+    transaction columns it needs."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        FR.account_features(spark, table_dir).explain("formatted")
+    plan = buf.getvalue()
+    assert "Scan parquet" in plan
+    assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "emp_no" not in plan and "mb_check" not in plan

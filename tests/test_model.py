@@ -72,3 +72,21 @@ def test_train_save_restore_scores_identically(spark, root):
     ranked = MJ.score_january_accounts(spark, f"{root}/sf0.01").collect()
     keys = [(-r["fraud_prob"], r["acct_nbr"]) for r in ranked]
     assert keys == sorted(keys)
+
+
+def test_holdout_auc_beats_bar_at_larger_scale(spark, root):
+    """On the 0.1 scale tables the test split's ROC area is at least 0.75."""
+    row = MJ.holdout_evaluation(spark, f"{root}/sf0.1").first()
+    assert row["auc"] >= 0.75
+    assert row["tn"] + row["fp"] + row["fn"] + row["tp"] == row["count"]
+    assert 0.0 <= row["min"] <= row["max"] <= 1.0
+
+
+def test_split_is_disjoint_and_complete(spark, root):
+    table_dir = f"{root}/sf0.01"
+    split = MJ.stratified_split(spark, table_dir)
+    txn = spark.read.parquet(f"{table_dir}/txn_detail.parquet").where("tx_date <= 20088")
+    accounts = {r["acct_nbr"] for r in txn.select("acct_nbr").distinct().collect()}
+    rows = split.collect()
+    assert len(rows) == len(accounts) == len({r["acct_nbr"] for r in rows})
+    assert {r["split"] for r in rows} <= {"train", "validation", "test"}
