@@ -90,25 +90,28 @@ def top_risk_accounts_rules(risk_scores: DataFrame, k: int = 10) -> DataFrame:
     return top.select(F.col("pos").cast("int").alias("pos"), ACCT, "risk_score").orderBy("pos")
 
 
-def branch_risk_summary(txn: DataFrame, risk: DataFrame, threshold: float, prob: str = "fraud_prob") -> DataFrame:
-    """Per branch: active accounts, high-risk accounts among them and their
-    transactions, with shares.
-
-    Transactions are first counted per (branch, account), a partially
-    aggregated shuffle, so a branch that books most rows is spread over
-    its accounts; the account flags join at that grain.
+def branch_risk_summary(
+    txn: DataFrame, risk: DataFrame, threshold: float, prob: str = "fraud_prob", by: str = "branch_no"
+) -> DataFrame:
+    """Per branch (or other unit ``by``, such as the teller): active
+    accounts, high-risk accounts among them and their transactions, with
+    shares.  Rows without a unit are left out.
+
+    Transactions are first counted per (unit, account), a partially
+    aggregated shuffle, so a unit that books most rows is spread over its
+    accounts; the account flags join at that grain.
     """
-    per_account = txn.groupBy("branch_no", ACCT).agg(F.count(F.lit(1)).alias("n"))
+    per_account = txn.where(F.col(by).isNotNull()).groupBy(by, ACCT).agg(F.count(F.lit(1)).alias("n"))
     high = risk.where(F.col(prob) > F.lit(threshold)).select(ACCT, F.lit(True).alias("_high"))
     flagged = per_account.join(high, ACCT, "left").withColumn("_high", F.coalesce("_high", F.lit(False)))
-    agg = flagged.groupBy("branch_no").agg(
+    agg = flagged.groupBy(by).agg(
         F.count(F.lit(1)).alias("accounts"),
         F.count_if("_high").alias("high_risk_accounts"),
         F.sum("n").alias("transactions"),
         F.coalesce(F.sum(F.when(F.col("_high"), F.col("n"))), F.lit(0)).alias("high_risk_transactions"),
     )
     return agg.select(
-        "branch_no",
+        by,
         "accounts",
         "high_risk_accounts",
         (F.col("high_risk_accounts") / F.col("accounts")).alias("high_risk_account_share"),

@@ -342,3 +342,15 @@ def branch_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RK.branch_risk_summary(txn, risk, threshold).orderBy(
         F.col("high_risk_transactions").desc(), F.col("branch_no")
     )
+
+
+def teller_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per teller, over January counter transactions: accounts served,
+    those the saved model flags as high risk and their share of the
+    teller's work, to point reviews at tellers serving many flagged
+    accounts."""
+    risk, threshold = _january_risk(spark, tables_dir)
+    txn = january_rows(_t(spark, tables_dir).txn_detail)
+    return RK.branch_risk_summary(txn, risk, threshold, by="emp_no").orderBy(
+        F.col("high_risk_transactions").desc(), F.col("emp_no")
+    )

@@ -107,3 +107,14 @@ def test_branch_risk_summary_by_brute_force(spark):
             got["B1"]["high_risk_transactions"]) == (2, 1, 7, 5)
     assert got["B2"]["high_risk_account_share"] == 0.5 and got["B2"]["high_risk_transaction_share"] == 0.5
     assert got["B3"]["high_risk_accounts"] == 0 and got["B3"]["high_risk_transactions"] == 0
+
+
+def test_unit_summary_skips_rows_without_a_unit(spark):
+    from acctsentry.operators import ranking as RK
+
+    # Made-up counter lines for the test; None is a line without a teller.
+    txn = spark.createDataFrame([("E1", "A1"), ("E1", "A2"), (None, "A1"), ("E2", "A2")], "emp_no string, acct_nbr string")
+    risk = spark.createDataFrame([("A1", 0.9), ("A2", 0.1)], "acct_nbr string, fraud_prob double")
+    got = {r["emp_no"]: r for r in RK.branch_risk_summary(txn, risk, 0.5, by="emp_no").collect()}
+    assert set(got) == {"E1", "E2"}
+    assert got["E1"]["high_risk_transactions"] == 1 and got["E1"]["transactions"] == 2
