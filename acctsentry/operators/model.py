@@ -242,8 +242,20 @@ def save_model(
 ) -> None:
     """Save the fitted pipeline under ``path/model`` and the threshold and
     feature settings as one JSON record under ``path/settings``."""
-    spark = SparkSession.getActiveSession()
     model.write().save(f"{path}/model")
+    save_settings(path, threshold, night_hours, risky_channels, features)
+
+
+def save_settings(
+    path: str,
+    threshold: float | None,
+    night_hours: Iterable[int] = NIGHT_HOURS,
+    risky_channels: Iterable[str] = RISKY_CHANNELS,
+    features: Sequence[str] = S.FEATURES,
+) -> None:
+    """Save the threshold and feature settings as one JSON record under
+    ``path/settings`` (read back by :func:`load_settings`)."""
+    spark = SparkSession.getActiveSession()
     settings = {
         "threshold": threshold,
         "night_hours": [int(h) for h in night_hours],

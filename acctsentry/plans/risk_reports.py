@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from acctsentry.operators import evaluation as EV
 from acctsentry.operators import features as FT
 from acctsentry.operators import ranking as RK
-from acctsentry.session import ensure_checkpoint_dir
+from acctsentry.operators.model import save_settings
+from acctsentry.session import ensure_checkpoint_dir, job_dir
 from acctsentry.sources.tables import Tables
 
 RULE_THRESHOLD = 0.4
@@ -96,7 +97,11 @@ def pr_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def best_f1_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return EV.best_f1_threshold(_labelled(spark, tables_dir))[0]
+    """The best-F1 threshold of the stand-in scores, saved as scoring
+    settings in a fresh folder under the checkpoint base."""
+    out, threshold = EV.best_f1_threshold(_labelled(spark, tables_dir))
+    save_settings(job_dir(spark, "threshold"), threshold)
+    return out
 
 
 def score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,3 +90,10 @@ def test_split_is_disjoint_and_complete(spark, root):
     rows = split.collect()
     assert len(rows) == len(accounts) == len({r["acct_nbr"] for r in rows})
     assert {r["split"] for r in rows} <= {"train", "validation", "test"}
+
+
+def test_saved_threshold_reads_back(spark):
+    base = spark.conf.get("spark.checkpoint.dir") + "/threshold-check"
+    M.save_settings(base, 0.3125)
+    got = M.load_settings(spark, base)
+    assert got["threshold"] == 0.3125 and list(got["night_hours"]) == [0, 1, 2, 3, 4, 5]
