@@ -236,7 +236,7 @@ def score_summary(
     )
     present = scores.where(F.col(prob).isNotNull())
     quant = interpolated_quantiles(present, prob, key, QUARTILES, group)
-    joined = moments.join(quant, keys, "left") if group else _join_one(moments, quant)
+    joined = moments.join(quant, keys, "left") if group else join_one_row(moments, quant)
     return joined.select(
         *keys,
         "count",
@@ -250,7 +250,7 @@ def score_summary(
     )
 
 
-def _join_one(a: DataFrame, b: DataFrame) -> DataFrame:
+def join_one_row(a: DataFrame, b: DataFrame) -> DataFrame:
     """Join two one-row frames side by side."""
     return a.withColumn("_j", F.lit(1)).join(b.withColumn("_j", F.lit(1)), "_j", "left").drop("_j")
 
@@ -343,10 +343,10 @@ def evaluation_report(
             F.coalesce(F.max("remaining"), F.lit(0)).cast("long").alias(f"{name}_more"),
         )
 
-    report = _join_one(
-        _join_one(
-            _join_one(
-                _join_one(
+    report = join_one_row(
+        join_one_row(
+            join_one_row(
+                join_one_row(
                     confusion.select(
                         F.struct("true_positives", "false_positives", "false_negatives", "true_negatives").alias(
                             "confusion_matrix"
@@ -401,7 +401,7 @@ def threshold_sweep(scores: DataFrame, alert_list: DataFrame, prob: str = "fraud
     groups = groups.unionByName(floor.select(F.col("score").cast(groups.schema["score"].dataType), "pos", "neg"))
     running = running_totals(groups, [("score", False)], {"_tp_upto": F.col("pos"), "_fp_upto": F.col("neg")})
     n_listed = listed.agg(F.count(F.lit(1)).alias("_listed"))
-    joined = _join_one(running, n_listed)
+    joined = join_one_row(running, n_listed)
     tp = F.col("_tp_upto") - F.col("pos")
     fp = F.col("_fp_upto") - F.col("neg")
     precision = _ratio0(tp, tp + fp)

@@ -124,7 +124,7 @@ def holdout_metrics(trained: TrainedModel) -> DataFrame:
     counts = EV.classification_counts(test, trained.threshold, "p")
     auc = EV.roc_auc(test, "p").select("auc")
     summary = EV.score_summary(test, "p")
-    return EV._join_one(EV._join_one(counts, auc), summary)
+    return EV.join_one_row(EV.join_one_row(counts, auc), summary)
 
 
 def train_fraud_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def train_fraud_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = EV.classification_counts(test, trained.threshold, "p")
     auc = EV.roc_auc(test, "p").select(F.col("auc").alias("test_auc"))
     curve = trained.threshold_row.select(F.col("curve_f1").alias("validation_f1"))
-    report = EV._join_one(EV._join_one(counts, auc), curve)
+    report = EV.join_one_row(EV.join_one_row(counts, auc), curve)
     return report.select(
         F.lit(float(trained.threshold)).alias("threshold"),
         F.coalesce(F.col("validation_f1"), F.lit(0.0)).alias("validation_f1"),
@@ -250,7 +250,7 @@ def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = EV.label_from_watchlist(december_rows(t.txn_detail), t.alert_list)
     counts = labelled.groupBy(LABEL).agg(F.count(F.lit(1)).alias("row_count"))
     total = counts.agg(F.sum("row_count").alias("_all"))
-    return EV._join_one(counts, total).select(
+    return EV.join_one_row(counts, total).select(
         F.col(LABEL).cast("int").alias(LABEL), "row_count", (F.col("row_count") / F.col("_all")).alias("share")
     )
 
@@ -291,13 +291,13 @@ def monthly_fraud_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = EV.evaluation_report(rounded, _t(spark, tables_dir).alert_list, threshold)
     sinks.write_json(report, f"{base}/evaluation_report", single_file=True)
     answered = flagged.agg(F.count(F.lit(1)).alias("roster_rows"), F.count_if(F.col("y") == "Y").alias("roster_flagged"))
-    summary = EV._join_one(
-        EV._join_one(
+    summary = EV.join_one_row(
+        EV.join_one_row(
             held_out.select(F.col("auc").alias("test_auc"), F.col("f1").alias("test_f1")),
             risk.agg(F.count(F.lit(1)).alias("january_accounts"),
                      F.count_if(F.col("fraud_prob") > F.lit(threshold)).alias("high_risk_accounts")),
         ),
-        EV._join_one(answered, report.select("metrics.*")),
+        EV.join_one_row(answered, report.select("metrics.*")),
     )
     return summary.select(
         F.lit(float(threshold)).alias("threshold"),
