@@ -1,13 +1,14 @@
 """Per-account risk indicators maintained over a transaction stream.
 
-Transactions are read as a stream, take the dormancy flag of their month's
-account snapshot through a stream-static join, and feed a stateful
-aggregation keyed by account.  No watermark is set: late postings are
-counted like any other row, and the state holds one row per account.
-
-Each micro-batch emits the accounts it changed (update mode) and appends
-them, tagged with the batch id, to an update log table.  The current result
-is the latest logged row of every account.  A batch that is re-run after a
+Transactions are read as a stream and feed a stateful aggregation keyed by
+(account, snapshot month).  No watermark is set: late postings are counted
+like any other row, and the state holds one row per account and month.
+
+Each micro-batch emits the (account, month) counts it changed (update mode)
+and appends them, tagged with the batch id, to an update log table.  The
+current result takes the latest logged row of every (account, month) and
+combines the months per account with the dormancy flag of each month's
+account snapshot, so the stream itself is never joined row by row.  A batch that is re-run after a
 failure carries the same id and the same values, so a repeated append
 never double counts; the aggregation state and the source offsets live in
 the checkpoint.
@@ -51,18 +52,31 @@ def transaction_stream(
     )
 
 
-def indicator_aggregation(
+MONTH_COUNTS = [
+    "total_rows",
+    "total_ip_reuse",
+    "max_ip_reuse",
+    "total_uuid_reuse",
+    "max_uuid_reuse",
+    "night_count",
+    "risky_channel_count",
+]
+
+
+def month_counts(
     txn: DataFrame,
-    acct_list: DataFrame,
     night_hours: Iterable[int] = NIGHT_HOURS,
     risky_channels: Iterable[str] = RISKY_CHANNELS,
 ) -> DataFrame:
-    """Running indicator counts per account (batch or streaming input)."""
-    snap = account_snapshot(acct_list).select(S.ACCT, "snap_ym", "cancel_no_contact")
-    rows = txn.withColumn("snap_ym", extract_month()).join(snap, [S.ACCT, "snap_ym"], "left")
+    """Running counts per (account, snapshot month), batch or streaming.
+
+    The stream is aggregated before anything is joined to it: partial
+    aggregation shrinks a busy account's rows inside each task, so no raw
+    rows are shuffled by a skewed key.
+    """
     night = F.col("tx_time").isin([int(h) for h in night_hours])
     risky = F.col("channel_code").isin([int(c) for c in risky_channels])
-    return rows.groupBy(S.ACCT).agg(
+    return txn.groupBy(S.ACCT, extract_month().alias("snap_ym")).agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.sum("same_number_ip").cast("long").alias("total_ip_reuse"),
         F.max("same_number_ip").cast("int").alias("max_ip_reuse"),
@@ -70,14 +84,36 @@ def indicator_aggregation(
         F.max("same_number_uuid").cast("int").alias("max_uuid_reuse"),
         F.count(F.when(night, F.lit(1))).alias("night_count"),
         F.count(F.when(risky, F.lit(1))).alias("risky_channel_count"),
+    )
+
+
+def combine_months(counts: DataFrame, acct_list: DataFrame) -> DataFrame:
+    """One indicator row per account from its month counts; the dormancy
+    flag comes from each month's account snapshot (exact repeats count
+    once) and is the largest over the account's months."""
+    snap = account_snapshot(acct_list).select(S.ACCT, "snap_ym", "cancel_no_contact")
+    joined = counts.join(snap, [S.ACCT, "snap_ym"], "left")
+    return joined.groupBy(S.ACCT).agg(
+        F.sum("total_rows").cast("long").alias("total_rows"),
+        F.sum("total_ip_reuse").cast("long").alias("total_ip_reuse"),
+        F.max("max_ip_reuse").cast("int").alias("max_ip_reuse"),
+        F.sum("total_uuid_reuse").cast("long").alias("total_uuid_reuse"),
+        F.max("max_uuid_reuse").cast("int").alias("max_uuid_reuse"),
+        F.sum("night_count").cast("long").alias("night_count"),
+        F.sum("risky_channel_count").cast("long").alias("risky_channel_count"),
         F.max("cancel_no_contact").cast("int").alias("has_cancel_no_contact"),
     )
 
 
+def indicator_aggregation(txn: DataFrame, acct_list: DataFrame) -> DataFrame:
+    """The indicators of a (batch) transaction table, for comparison with
+    the streamed result."""
+    return combine_months(month_counts(txn), acct_list).select(*INDICATOR_COLUMNS)
+
+
 def start_risk_indicators(
     spark: SparkSession,
     source_dir: str,
-    acct_list: DataFrame,
     table_path: str,
     checkpoint_path: str,
     file_glob: str = "*.parquet",
@@ -85,8 +121,9 @@ def start_risk_indicators(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the indicator stream; each micro-batch appends its updated
-    accounts to the log table at ``table_path``."""
-    counts = indicator_aggregation(transaction_stream(spark, source_dir, file_glob, max_files_per_trigger), acct_list)
+    (account, month) counts, tagged with the batch id, to the log table at
+    ``table_path``."""
+    counts = month_counts(transaction_stream(spark, source_dir, file_glob, max_files_per_trigger))
 
     def append_updates(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(table_path)
@@ -101,10 +138,12 @@ def start_risk_indicators(
     return writer.start()
 
 
-def current_indicators(spark: SparkSession, table_path: str) -> DataFrame:
-    """The latest logged indicator row of every account."""
+def current_indicators(spark: SparkSession, table_path: str, acct_list: DataFrame) -> DataFrame:
+    """The current indicators: the latest logged counts of every (account,
+    month), combined per account with the snapshot flags."""
     log = spark.read.parquet(table_path)
-    latest = log.groupBy(S.ACCT).agg(
-        F.max_by(F.struct(*[c for c in INDICATOR_COLUMNS if c != S.ACCT]), F.col("batch_id")).alias("r")
+    latest = log.groupBy(S.ACCT, "snap_ym").agg(
+        F.max_by(F.struct(*MONTH_COUNTS), F.col("batch_id")).alias("r")
     )
-    return latest.select(S.ACCT, *[F.col("r")[c].alias(c) for c in INDICATOR_COLUMNS if c != S.ACCT])
+    counts = latest.select(S.ACCT, "snap_ym", *[F.col("r")[c].alias(c) for c in MONTH_COUNTS])
+    return combine_months(counts, acct_list).select(*INDICATOR_COLUMNS)
