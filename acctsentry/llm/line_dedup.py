@@ -137,7 +137,7 @@ def remove_shared_lines(docs: DataFrame, least_words: int = LINE_WORDS) -> DataF
             yield pa.RecordBatch.from_arrays(arrays, columns)
 
     removed = shared_lines(docs, least_words).select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), F.col("removed").alias("_removed"))
-    return docs.join(removed, docs["doc_id"] == removed["_doc"], "left").select(*(docs[c] for c in columns), "_hash", "_removed").mapInArrow(delete, schema)
+    return docs.join(removed.hint("merge"), docs["doc_id"] == removed["_doc"], "left").select(*(docs[c] for c in columns), "_hash", "_removed").mapInArrow(delete, schema)
 
 
 def hash_texts(column: pa.Array) -> list[int]:
