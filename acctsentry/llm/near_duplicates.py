@@ -174,7 +174,8 @@ def _family_links(texts: DataFrame, members: DataFrame, percent: int) -> DataFra
     placed = placed.withColumn("block", F.floor(F.col("before") / BLOCK_SHINGLES).cast("int"))
     blocks = placed.groupBy("family").agg((F.max("block") + 1).alias("blocks"))
     placed = placed.join(blocks, "family").select("first_id", "family", "block", "blocks")
-    sets = texts.join(placed, texts["doc_id"] == placed["first_id"]).select("first_id", "family", "block", "blocks", "text")
+    # The families grow with the corpus, so they are shuffled at any size.
+    sets = texts.join(placed.hint("merge"), texts["doc_id"] == placed["first_id"]).select("first_id", "family", "block", "blocks", "text")
     sets = sets.mapInArrow(gather, "first_id long, family long, block int, blocks int, shingles binary")
     paired = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     paired = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
