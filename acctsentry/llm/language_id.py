@@ -28,6 +28,7 @@ BYTE_SIZE, FILTERS = 8, 24
 # at most this many windows of each.
 DOCUMENTS_PER_LANGUAGE, WINDOWS_PER_DOCUMENT = 600, 6
 PASSES, BATCH, RATE = 6, 64, 0.01
+LEAST_STEPS = 300
 # A document in none of the learned languages, or in a mixture of several,
 # gets no clear answer.  Short texts of one language stay above this.
 CLEAR_SCORE = 0.4
@@ -116,7 +117,7 @@ def train(windows: np.ndarray, labels: list[str], seed: int = 0) -> ByteNetwork:
     network = ByteNetwork.fresh(languages.tolist(), random)
     share = 1 / np.bincount(target)[target] / len(languages)
     state = [(np.zeros_like(p), np.zeros_like(p)) for p in network.parameters()]
-    steps = max(1, len(windows) // BATCH) * PASSES
+    steps = max(LEAST_STEPS, len(windows) // BATCH * PASSES)
     for step in range(1, steps + 1):
         rows = random.choice(len(windows), min(BATCH, len(windows)), p=share)
         rate = RATE * (1 - (step - 1) / steps)
