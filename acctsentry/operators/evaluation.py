@@ -160,7 +160,7 @@ def roc_auc(labelled: DataFrame, prob: str = "fraud_prob", label: str = S.LABEL)
     n_pos = F.coalesce(F.col("n_pos"), F.lit(0)).cast("long")
     n_neg = F.coalesce(F.col("n_neg"), F.lit(0)).cast("long")
     return pairs.select(
-        F.when((n_pos > 0) & (n_neg > 0), F.col("_good") / (n_pos * n_neg).cast("double")).alias("auc"),
+        F.when((n_pos > 0) & (n_neg > 0), F.col("_good") / (n_pos.cast("double") * n_neg.cast("double"))).alias("auc"),
         n_pos.alias("n_pos"),
         n_neg.alias("n_neg"),
     )

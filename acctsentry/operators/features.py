@@ -159,8 +159,9 @@ def day_profile(rows: DataFrame) -> DataFrame:
     gaps = n - F.lit(1)
     s1 = F.col("dd_sum") * F.lit(24)
     s2 = F.col("dd_sq") * F.lit(576)
-    numerator = gaps * s2 - s1 * s1  # exact in longs
-    var = F.when(n >= 3, numerator.cast("double") / (gaps * (n - F.lit(2))).cast("double"))
+    # Exact for any number of rows: a product of longs could overflow.
+    numerator = gaps.cast("decimal(13,0)") * s2.cast("decimal(24,0)") - s1.cast("decimal(18,0)") * s1.cast("decimal(18,0)")
+    var = F.when(n >= 3, numerator.cast("double") / (gaps.cast("double") * (n - F.lit(2)).cast("double")))
     min_gap = F.when(n < 2, F.lit(None)).when(F.col("c_max") >= 2, F.lit(0.0)).otherwise(
         (F.col("dd_min") * F.lit(24)).cast("double")
     )

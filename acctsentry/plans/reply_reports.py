@@ -14,7 +14,7 @@ from acctsentry.operators import responses as R
 from acctsentry.session import job_dir
 from acctsentry.schema import ANALYSIS_SCHEMA
 from acctsentry.sources.sinks import read_json, write_json
-from acctsentry.sources.tables import Tables
+from acctsentry.sources.tables import Tables, stream_path
 from acctsentry.streaming.replies import read_reply_analysis, start_reply_analysis
 
 
@@ -56,6 +56,6 @@ def stream_reply_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     until every arrived reply is processed; return the table."""
     R.apply_parse_conf(spark)
     base = job_dir(spark, "reply_stream")
-    query = start_reply_analysis(spark, tables_dir, f"{base}/table", f"{base}/checkpoint", file_glob="llm_replies.parquet")
+    query = start_reply_analysis(spark, stream_path(tables_dir, "llm_replies"), f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
     return read_reply_analysis(spark, f"{base}/table").select(*R.ANALYSIS_COLUMNS)

@@ -12,6 +12,12 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(base_dir: str, name: str) -> str:
+    """Table ``name`` as a stream's source: a pattern that finds the table
+    whether it is one file or a folder of part files."""
+    return f"{base_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """``<base_dir>/<name>.parquet`` as a DataFrame (columns pruned and
     filters pushed into the scan by Catalyst)."""

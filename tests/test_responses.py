@@ -44,7 +44,8 @@ def _check_analysis(df):
     assert len(got) == len(rows)
     for r in rows:
         want = ref.analysis(r["response_id"], r["payload"])
-        assert got[r["response_id"]] == want, (got[r["response_id"]], want)
+        row = {name: got[r["response_id"]][name] for name in want}
+        assert row == want, (row, want)
 
 
 def test_handmade_analysis(handmade):
@@ -79,6 +80,8 @@ def test_extract_and_tokens(spark, handmade):
 
 def test_sentiment(spark, handmade):
     s = {r["response_id"]: r for r in R.lexicon_sentiment(handmade).collect()}
-    assert (s[2]["positive_count"], s[2]["negative_count"], s[2]["sentiment_label"]) == (0, 2, "負面")
-    assert s[1]["sentiment_score"] == 1.0
+    columns = ("positive_count", "negative_count", "sentiment_score", "sentiment_label")
+    # Worked out by hand from the two term lists.
+    expected = {1: (1, 0, 1.0, "正面"), 2: (0, 2, -1.0, "負面"), 3: (1, 0, 1.0, "正面"), 4: (0, 0, 0.0, "中性"), 5: (0, 1, -1.0, "負面")}
+    assert {i: tuple(s[i][c] for c in columns) for i in expected} == expected
     assert s[8]["sentiment_label"] is None

@@ -54,3 +54,23 @@ def test_indicator_stream_restarts_without_double_counting(spark, table_dir):
     want = SI.indicator_aggregation(txn, acct).select(*SI.INDICATOR_COLUMNS)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert got.count() == txn.select(S.ACCT).distinct().count()
+
+
+def test_streams_read_tables_of_several_files(spark, root, tmp_path):
+    """A table's rows count the same in one file and in many."""
+    from acctsentry.plans import reply_reports, table_jobs
+
+    for name in ("txn_detail", "acct_list", "llm_replies"):
+        spark.read.parquet(f"{root}/sf0.001/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (table_jobs.stream_risk_indicators, reply_reports.stream_reply_analysis):
+        one, many = job(spark, f"{root}/sf0.001"), job(spark, str(tmp_path))
+        assert one.count() == many.count() > 0 and one.exceptAll(many).isEmpty()
+
+
+def test_listing_keeps_outer_spaces_and_quotes(spark, tmp_path):
+    from acctsentry.sources.sinks import read_csv, write_csv
+
+    rows = [("ACCT1 ", 'say "hi", ok'), (" ACCT2", "x")]
+    write_csv(spark.createDataFrame(rows, "acct_nbr string, note string"), str(tmp_path / "listing"))
+    back = read_csv(spark, str(tmp_path / "listing"), "acct_nbr string, note string")
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
