@@ -1,15 +1,19 @@
 """Scoring texts by logistic context mixing.
 
-A token's bytes are predicted bit by bit.  Hashed contexts - the last one to
-four bytes and the whole beginning of the token - each hold how often the next
-bit was 0 and 1.  Their predictions are mixed in the logistic domain by weights
+A token's bytes are predicted bit by bit.  Hashed contexts - the last bytes, the
+whole beginning of the token, and both along with the kind of text - each hold
+how often the next bit was 0 and 1.  Their predictions are mixed in the logistic domain by weights
 that a gate selects by how much the contexts have seen; the mixture is then
 corrected by what followed such predictions before.  Weights and corrections are
-learned online, batch after batch, each token predicted as if one occurrence of
-it had not been seen.
-
-A token's probability doesn't depend on its neighbours, so every distinct token
-is scored once, and the texts add up their tokens' scores.
+learned online, batch after batch, from every distinct token, predicted as if it
+had not been seen.  So the mixture gives the probability of a new token; that of a
+token seen before is refined by how often it has occurred in this kind of text and
+in all.
+
+The kind of text is the commonest word that the text has had so far, which tells
+languages apart.  Nothing else before a token bears on its probability, so every
+distinct token is scored once for each kind it occurs in, and the texts add up
+their tokens' scores.
 """
 
 from __future__ import annotations
@@ -23,22 +27,23 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctsentry.llm.byte_spans import hash_spans, words
+from acctsentry.llm.byte_spans import hash_spans, mix, words
 from acctsentry.llm.tables import documents, stored, text_slices
 
 CONTEXTS = 5
 SLOT_BITS = 20
 SLOTS = 1 << SLOT_BITS
 PIECES = 32  # in which the context counts are added up
-SEEN_LEVELS, LEVELS = 16, 3
+SEEN_LEVELS, LEVELS = 16, 4
 STEPS = 24  # of the correction
 SLICE_BYTES = 8 << 20
-WORDS_AT_ONCE = 8192
+WORDS_AT_ONCE, LEARNED_AT_ONCE = 8192, 2048
 WORD_END, TEXT_END = b" ", b"\n"
 PRIOR = 0.4
+COMMON_WORDS = 64
 
 
-def bit_contexts(tokens: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def bit_contexts(tokens: list[bytes], kinds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For each of the eight bits of every byte of the tokens (and of the
     space that ends them): the slots of the contexts, the bit, the bits of the
     byte so far, and the token's number."""
@@ -48,13 +53,13 @@ def bit_contexts(tokens: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray,
     token = np.repeat(np.arange(len(tokens)), sizes)
     at = np.arange(len(joined))
     depth = at - starts[token]
-    contexts = np.empty((CONTEXTS, len(joined)), np.uint32)
-    before = np.zeros(len(joined), np.uint32)
-    for k in range(1, CONTEXTS):
+    kind = (kinds.astype(np.uint32) + np.uint32(1))[token] * np.uint32(0x632BE5AB)
+    last = np.zeros((5, len(joined)), np.uint32)
+    for k in range(1, 5):
         byte = np.where(depth >= k, joined[at - k], 32).astype(np.uint32)
-        before = before * np.uint32(0x2C1B3C6D) + byte + np.uint32(k)
-        contexts[k - 1] = before * np.uint32(0x9E3779B1)
-    contexts[-1] = hash_spans(joined, starts[token], at).astype(np.uint32)
+        last[k] = last[k - 1] * np.uint32(0x2C1B3C6D) + byte + np.uint32(k)
+    whole = hash_spans(joined, starts[token], at).astype(np.uint32)
+    contexts = np.stack([last[2] * np.uint32(0x9E3779B1) + kind, last[3], last[4], whole, whole * np.uint32(0x9E3779B1) + kind])
     so_far = np.ones(len(joined), np.uint32)
     for place in range(7, -1, -1):
         bit = joined >> place & 1
@@ -81,34 +86,35 @@ class Mixer:
 
     def inputs(self, counts: np.ndarray, slots: np.ndarray, bit: np.ndarray, leave_out: bool) -> tuple[np.ndarray, np.ndarray]:
         """What each context predicts, and the gate."""
-        zeros = np.stack([counts[k, 0][slots[k]] for k in range(CONTEXTS)]).astype(np.float32)
-        ones = np.stack([counts[k, 1][slots[k]] for k in range(CONTEXTS)]).astype(np.float32)
+        zeros = np.stack([counts[k, 0][slots[k]] for k in range(CONTEXTS)])
+        ones = np.stack([counts[k, 1][slots[k]] for k in range(CONTEXTS)])
         if leave_out:
             zeros, ones = np.maximum(zeros - (bit == 0), 0), np.maximum(ones - bit, 0)
-        seen = zeros + ones
-        whole = np.minimum(np.log2(seen[-1] + 1), SEEN_LEVELS - 1).astype(np.int64)
-        recent = (seen[-2] > 0).astype(np.int64) + (seen[-2] > 30)
-        return np.log((ones + PRIOR) / (zeros + PRIOR)), whole * LEVELS + recent
+        seen = np.minimum(np.log2(zeros[-1] + ones[-1] + 1), SEEN_LEVELS - 1).astype(np.int64)
+        one_sided = (np.minimum(zeros[-2:], ones[-2:]) == 0).astype(np.int64)
+        gate = seen * LEVELS + one_sided[0] * 2 + one_sided[1]
+        return np.log((ones + np.float32(PRIOR)) / (zeros + np.float32(PRIOR))), gate
 
     def predict(self, inputs: np.ndarray, gate: np.ndarray, so_far: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The mixture's and the corrected probability of a 1, and the step."""
-        mixed = np.clip(np.einsum("kn,nk->n", inputs, self.weights[gate]), -12, 12)
+        mixed = np.clip(sum(x * w[gate] for x, w in zip(inputs, self.weights.T.astype(np.float32))), -12, 12)
         plain = 1 / (1 + np.exp(-mixed))
         step = np.clip(mixed + STEPS / 2, 0, STEPS - 1).astype(np.int64)
         return plain, (plain + self.ones[so_far, step] / self.made[so_far, step]) / 2, step
 
-    def learn(self, counts: np.ndarray, batches: Iterable[tuple[list[bytes], np.ndarray]]) -> float:
+    def learn(self, counts: np.ndarray, batches: Iterable[tuple[list[bytes], np.ndarray, np.ndarray]]) -> float:
         """Learns from tokens and how often each occurs; returns their number."""
         total, square = 0.0, np.full(self.weights.shape, 1e-4)
-        for number, (tokens, times) in enumerate(batches):
+        for number, (tokens, kinds, times) in enumerate(batches):
             total += float(times.sum())
-            rate = 0.05 / (1 + number) ** 0.5
-            for slots, bit, so_far, token in bit_contexts(tokens):
+            rate = 0.05 / (1 + number / 4) ** 0.5
+            for slots, bit, so_far, token in bit_contexts(tokens, kinds):
                 inputs, gate = self.inputs(counts, slots, bit, leave_out=True)
                 plain, _, step = self.predict(inputs, gate, so_far)
                 share = times[token].astype(float)
-                np.add.at(self.made, (so_far, step), share)
-                np.add.at(self.ones, (so_far, step), share * bit)
+                place = so_far * STEPS + step
+                self.made += np.bincount(place, share, self.made.size).reshape(self.made.shape)
+                self.ones += np.bincount(place, share * bit, self.ones.size).reshape(self.ones.shape)
                 gates = len(self.weights)
                 mass = np.bincount(gate, share, gates) + 1e-9
                 slope = np.stack([np.bincount(gate, share * (bit - plain) * x, gates) for x in inputs], 1) / mass[:, None]
@@ -116,19 +122,19 @@ class Mixer:
                 self.weights += rate * slope / np.sqrt(square + 1e-8)
         return total
 
-    def log10_probabilities(self, counts: np.ndarray, tokens: list[bytes]) -> np.ndarray:
+    def log10_probabilities(self, counts: np.ndarray, tokens: list[bytes], kinds: np.ndarray) -> np.ndarray:
         out = np.zeros(len(tokens))
-        for slots, bit, so_far, token in bit_contexts(tokens):
+        for slots, bit, so_far, token in bit_contexts(tokens, kinds):
             _, one, _ = self.predict(*self.inputs(counts, slots, bit, leave_out=False), so_far)
             out += np.bincount(token, np.log10(np.where(bit == 1, one, 1 - one)), len(tokens))
         return out
 
 
-def _token_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np.ndarray]]:
+def _token_batches(batches: Iterable[pa.RecordBatch], size: int = WORDS_AT_ONCE) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray]]:
     for batch in batches:
-        for at in range(0, batch.num_rows, WORDS_AT_ONCE):
-            part = batch.slice(at, WORDS_AT_ONCE)
-            yield part.column("token").to_pylist(), part.column("times").to_numpy()
+        for at in range(0, batch.num_rows, size):
+            part = batch.slice(at, size)
+            yield part.column("token").to_pylist(), part.column("kind").to_numpy(), part.column("times").to_numpy()
 
 
 def count_contexts(vocabulary: DataFrame) -> np.ndarray:
@@ -136,10 +142,11 @@ def count_contexts(vocabulary: DataFrame) -> np.ndarray:
     executors add the counts up; their size is fixed."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((CONTEXTS, 2, SLOTS))
-        for tokens, times in _token_batches(batches):
-            for slots, bit, _, token in bit_contexts(tokens):
+        for tokens, kinds, times in _token_batches(batches):
+            for slots, bit, _, token in bit_contexts(tokens, kinds):
+                share = times[token].astype(float)
                 for k in range(CONTEXTS):
-                    np.add.at(counts[k].reshape(-1), slots[k] + bit.astype(np.int64) * SLOTS, times[token])
+                    np.add.at(counts[k].reshape(-1), slots[k] + bit.astype(np.int64) * SLOTS, share)
         pieces = [x.tobytes() for x in np.split(counts.reshape(-1), PIECES)] if counts.any() else []
         for piece, values in enumerate(pieces):
             yield pa.RecordBatch.from_pydict({"piece": pa.array([piece], pa.int32()), "counts": pa.array([values], pa.binary())})
@@ -160,7 +167,7 @@ def train_mixer(vocabulary: DataFrame, counts) -> Mixer:
     by how much text they stand for."""
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer = Mixer.fresh()
-        total = mixer.learn(counts.value, _token_batches(batches))
+        total = mixer.learn(counts.value, _token_batches(batches, LEARNED_AT_ONCE))
         if total:
             values = np.concatenate([x.ravel() for x in (mixer.weights, mixer.made, mixer.ones)])
             yield pa.RecordBatch.from_pydict({"place": np.arange(len(values)), "total": np.full(len(values), total), "value": values})
@@ -174,6 +181,46 @@ def train_mixer(vocabulary: DataFrame, counts) -> Mixer:
     return mixer
 
 
+def refine(spelled: np.ndarray, in_kind: np.ndarray, in_all: np.ndarray, n_kind: np.ndarray, distinct_kind: np.ndarray, n_all: int, distinct_all: int) -> np.ndarray:
+    """log10 probabilities of tokens from those of their spelling and from how
+    often they have occurred.  A kind of text leaves as much room for tokens
+    new to it as it has had distinct ones, and so do all texts together."""
+    new_to_kind, new_to_all = np.maximum(distinct_kind, 1), distinct_all + 1
+    share = np.log10(new_to_kind / (n_kind + new_to_kind))
+    anywhere = (in_all + new_to_all * 10.0**spelled) / (n_all + new_to_all)
+    seen = np.log10(np.maximum(in_kind + new_to_kind * anywhere, 1e-300) / (n_kind + new_to_kind))
+    # A long new token's probability is too small for a plain number.
+    return np.where(in_all > 0, seen, share + np.log10(new_to_all / (n_all + new_to_all)) + spelled)
+
+
+def common_words(texts: DataFrame) -> np.ndarray:
+    """Hashes of the commonest words of ``texts``, the commonest first.  Only
+    words among the commonest of some slice of the texts are counted."""
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, size=SLICE_BYTES):
+            hashes, times = np.unique(words(batch.column("text"))[3], return_counts=True)
+            best = np.argsort(-times, kind="stable")[: 4 * COMMON_WORDS]
+            yield pa.RecordBatch.from_pydict({"word": hashes[best].view(np.int64), "times": times[best]})
+
+    counted = texts.select("text").mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
+    return np.array([row["word"] for row in counted.orderBy(F.desc("times"), "word").limit(COMMON_WORDS).collect()], np.int64).view(np.uint64)
+
+
+def text_kinds(hashes: np.ndarray, bounds: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """For each token the place in ``common`` of the commonest word before it
+    in its text, or ``len(common)``."""
+    none, order = len(common), np.argsort(common)
+    rank = np.full(len(hashes), none)
+    if none:
+        place = order[np.minimum(np.searchsorted(common[order], hashes), none - 1)]
+        rank = np.where(common[place] == hashes, place, none)
+    before = np.append(none, rank[:-1])
+    before[bounds[:-1]] = none
+    # Later texts lie lower, so the running minimum starts anew with each.
+    level = np.repeat(np.arange(len(bounds) - 1)[::-1], np.diff(bounds)) * (none + 1)
+    return np.minimum.accumulate(before + level) - level
+
+
 def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     """Scores every text of ``docs`` (``doc_id, text``; other columns are
     ignored) by a model of the texts where ``learn_from`` holds.
@@ -188,52 +235,70 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
         for number, batch in enumerate(text_slices(batches, size=SLICE_BYTES)):
             data, starts, ends, hashes, offsets = words(batch.column("text"))
             learned = batch.column("learned").to_numpy(zero_copy_only=False)
-            _, example, place = np.unique(hashes, return_index=True, return_inverse=True)
-            times = np.bincount(place, np.repeat(learned, np.diff(offsets)), len(example)).astype(np.int64)
+            # Every text's end is a token without bytes.
+            starts, ends, hashes = (np.insert(x, offsets[1:], 0) for x in (starts, ends, hashes))
+            bounds = offsets + np.arange(len(offsets))
+            kinds = text_kinds(hashes, bounds, common)
+            _, example, place = np.unique(mix(hashes) + kinds.astype(np.uint64), return_index=True, return_inverse=True)
+            times = np.bincount(place, np.repeat(learned, np.diff(bounds)), len(example)).astype(np.int64)
             raw = data.tobytes()
-            tokens = [raw[a:b].lower() for a, b in zip(starts[example].tolist(), ends[example].tolist())]
-            sizes = np.bincount(np.repeat(np.arange(batch.num_rows), np.diff(offsets)), ends - starts + 1, batch.num_rows) + 1
-            lists = {"doc_ids": batch.column("doc_id"), "learned": batch.column("learned"), "n_words": np.diff(offsets), "n_bytes": sizes.astype(np.int64), "tokens": pa.array([*tokens, TEXT_END], pa.binary()), "times": np.append(times, int(learned.sum()))}
+            tokens = [raw[a:b].lower() or TEXT_END for a, b in zip(starts[example].tolist(), ends[example].tolist())]
+            sizes = np.add.reduceat(ends - starts + 1, bounds[:-1])
+            lists = {"doc_ids": batch.column("doc_id"), "learned": batch.column("learned"), "n_tokens": np.diff(bounds), "n_bytes": sizes, "tokens": pa.array(tokens, pa.binary()), "kinds": kinds[example].astype(np.int32), "times": times}
             lists = {name: pa.ListArray.from_arrays([0, len(x)], x) for name, x in lists.items()}
             slice_id = (TaskContext.get().partitionId() << 32) + number
             yield pa.RecordBatch.from_pydict({"slice": [slice_id], "places": pa.array([place.astype("<u4").tobytes()], pa.binary())} | lists)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [mixer.value.log10_probabilities(counts.value, tokens) for tokens, _ in _token_batches([batch])]
-            yield pa.RecordBatch.from_arrays([batch.column("token"), batch.column("times"), pa.array(np.concatenate(scores) if scores else [], pa.float64())], ["token", "times", "score"])
+            spelled = [mixer.value.log10_probabilities(counts.value, tokens, kinds) for tokens, kinds, _ in _token_batches([batch])]
+            times, in_all = batch.column("times").to_numpy(), batch.column("in_all").to_numpy()
+            kind = batch.column("kind").to_numpy()
+            refined = refine(np.concatenate(spelled) if spelled else np.zeros(0), times, in_all, of_kind[0][kind], of_kind[1][kind], train_tokens, distinct)
+            columns = [batch.column(c) for c in ("token", "kind", "in_all")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(refined)], ["token", "kind", "in_all", "score"])
 
     def add_up(texts: pa.Table, tokens: pa.Table) -> pa.Table:
         known, base, mixed = (np.zeros(len(tokens)) for _ in range(3))
-        at, times = tokens["place"].to_numpy(), tokens["times"].to_numpy()
+        at, times = tokens["place"].to_numpy(), tokens["in_all"].to_numpy()
         known[at], mixed[at] = times > 0, tokens["score"].to_numpy()
         base[at] = np.log10((times + 1) / (train_tokens + distinct + 1))
-        n_words, sizes = (texts[c].combine_chunks().flatten().to_numpy() for c in ("n_words", "n_bytes"))
+        n_tokens, sizes = (texts[c].combine_chunks().flatten().to_numpy() for c in ("n_tokens", "n_bytes"))
         places = np.frombuffer(texts["places"][0].as_buffer(), "<u4")
-        row = np.repeat(np.arange(len(n_words)), n_words)
-        per_text = [np.bincount(row, values[places], len(n_words)) + values[-1] for values in (known, base, mixed)]
+        row = np.repeat(np.arange(len(n_tokens)), n_tokens)
+        per_text = [np.bincount(row, values[places], len(n_tokens)) for values in (known, base, mixed)]
         return pa.table({
             "doc_id": texts["doc_ids"].combine_chunks().flatten(), "learned": texts["learned"].combine_chunks().flatten(),
-            "n_tokens": n_words + 1, "n_known": per_text[0].astype(np.int64), "n_bytes": sizes,
-            "train_tokens": np.full(len(n_words), train_tokens), "base_score": per_text[1], "score": per_text[2],
+            "n_tokens": n_tokens, "n_known": per_text[0].astype(np.int64), "n_bytes": sizes,
+            "train_tokens": np.full(len(n_tokens), train_tokens), "base_score": per_text[1], "score": per_text[2],
             "bits_per_byte": -per_text[2] * np.log2(10) / sizes,
         })
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(learn_from, F.lit(False)).alias("learned"))
-    texts = stored(texts.mapInArrow(read, "slice long, places binary, doc_ids array<long>, learned array<boolean>, n_words array<long>, n_bytes array<long>, tokens array<binary>, times array<long>"), "tokenised")
-    each = texts.select(F.col("slice").alias("of_slice"), F.posexplode(F.arrays_zip("tokens", "times")).alias("place", "one")).select("of_slice", "place", F.col("one.tokens").alias("token"), "one.times")
-    vocabulary = stored(each.groupBy("token").agg(F.sum("times").alias("times")), "vocabulary")
-    sums = vocabulary.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count_if(F.col("times") > 0)).first()
+    common = common_words(texts.where("learned"))
+    texts = stored(texts.mapInArrow(read, "slice long, places binary, doc_ids array<long>, learned array<boolean>, n_tokens array<long>, n_bytes array<long>, tokens array<binary>, kinds array<int>, times array<long>"), "tokenised")
+    each = texts.select(F.col("slice").alias("of_slice"), F.posexplode(F.arrays_zip("tokens", "kinds", "times")).alias("place", "one"))
+    each = each.select("of_slice", "place", F.col("one.tokens").alias("token"), F.col("one.kinds").alias("kind"), "one.times")
+    by_kind = each.groupBy("token", "kind").agg(F.sum("times").alias("times"))
+    # A token has at most one entry for each kind.
+    by_token = by_kind.groupBy("token").agg(F.sum("times").alias("in_all"), F.collect_list(F.struct("kind", "times")).alias("kinds"))
+    by_token = stored(by_token, "vocabulary")
+    sums = by_token.agg(F.coalesce(F.sum("in_all"), F.lit(0)), F.count_if(F.col("in_all") > 0)).first()
     train_tokens, distinct = int(sums[0]), int(sums[1])
+    vocabulary = by_token.select("token", "in_all", F.inline("kinds"))
     context = docs.sparkSession.sparkContext
     seen = vocabulary.where("times > 0")
+    of_kind = np.zeros((2, len(common) + 1))
+    for row in seen.groupBy("kind").agg(F.sum("times").alias("n"), F.count("*").alias("n_distinct")).collect():
+        of_kind[:, row["kind"]] = row["n"], row["n_distinct"]
+    seen = seen.select("token", "kind", F.lit(1).alias("times"))
     counts = context.broadcast(count_contexts(seen))
     mixer = context.broadcast(train_mixer(seen, counts))
-    scored = vocabulary.mapInArrow(score, "token binary, times long, score double")
+    scored = vocabulary.mapInArrow(score, "token binary, kind int, in_all long, score double")
     # Both sides grow with the corpus, so they are shuffled at any size.
-    values = each.select("of_slice", "place", "token").join(scored.hint("merge"), "token").drop("token")
+    values = each.select("of_slice", "place", "token", "kind").join(scored.hint("merge"), ["token", "kind"]).drop("token", "kind")
     schema = "doc_id long, learned boolean, n_tokens long, n_known long, n_bytes long, train_tokens long, base_score double, score double, bits_per_byte double"
-    return texts.drop("tokens", "times").groupBy("slice").cogroup(values.groupBy("of_slice")).applyInArrow(add_up, schema)
+    return texts.drop("tokens", "kinds", "times").groupBy("slice").cogroup(values.groupBy("of_slice")).applyInArrow(add_up, schema)
 
 
 def score_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -195,6 +195,21 @@ def test_scores_count_tokens_and_prefer_seen_text(docs, empty):
     assert context_mixing.score_texts(empty, learn).count() == 0
 
 
+def test_scores_of_unseen_texts_beat_single_token_counts(spark):
+    rows = [(i, prose(i, "fr" if i % 2 else "en", 200)) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = context_mixing.score_texts(table, F.col("doc_id") % 5 != 0).where("NOT learned").collect()
+    assert len(found) == 60
+    assert sum(row.score for row in found) > sum(row.base_score for row in found)
+
+
+def test_token_probabilities_add_up_to_one():
+    spelled = np.log10([0.4, 0.3, 0.2, 0.1])
+    in_kind, in_all = np.array([5, 1, 0, 0]), np.array([7, 1, 2, 0])
+    refined = context_mixing.refine(spelled, in_kind, in_all, np.full(4, 6), np.full(4, 2), 10, 3)
+    assert (10**refined).sum() == pytest.approx(1)
+
+
 def made_up_vectors() -> list[tuple]:
     draw = np.random.default_rng(3)
     base = draw.standard_normal((60, 8))
