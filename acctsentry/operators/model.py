@@ -56,7 +56,7 @@ MIN_ROUNDS = 50
 # Training rows per partition of the fitted data: every boosting level is a
 # job over all partitions, so small training sets use few partitions and
 # large ones spread over the cluster.
-ROWS_PER_FIT_PARTITION = 200_000
+ROWS_PER_FIT_PARTITION = 25_000
 DEFAULT_THRESHOLD = 0.5
 SETTINGS_FILE = "settings"
 
@@ -128,7 +128,7 @@ def fit_classifier(
     The rows are hash-partitioned by account into a number of partitions
     that follows their count and sorted within each partition, so the
     row subsamples (drawn per partition from the seed) repeat from run to
-    run whatever the upstream partitioning was.
+    run whatever the upstream partitioning and the number of cores.
     """
     selected = rows.where(F.col("split").isin("train", "validation")).select(
         ACCT,
@@ -137,9 +137,7 @@ def fit_classifier(
         "weight",
         (F.col("split") == "validation").alias("is_validation"),
     )
-    spark = rows.sparkSession
-    n = selected.count()
-    parts = max(-(-n // ROWS_PER_FIT_PARTITION), max(1, spark.sparkContext.defaultParallelism // 2))
+    parts = max(1, -(-selected.count() // ROWS_PER_FIT_PARTITION))
     fit_rows = selected.repartition(parts, ACCT).sortWithinPartitions(ACCT).drop(ACCT).persist()
     try:
         model = classifier_pipeline(features, params).fit(fit_rows)

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 1024
 SAMPLE_PER_BUCKET = 32
 SEED = 7
 
@@ -39,20 +38,26 @@ def _sort_cols(order: Order) -> list[Column]:
 
 
 def _bucket_expr(df: DataFrame, order: Order, n: int, rows_per_bucket: int) -> Column:
-    buckets = min(MAX_BUCKETS, max(1, math.ceil(n / rows_per_bucket)))
+    buckets = max(1, math.ceil(n / rows_per_bucket))
     if buckets == 1:
         return F.lit(0)
     fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / max(n, 1))
     keys = df.select(F.struct(*_key_fields(order)).alias("k")).sample(False, fraction, SEED)
     sample = [r["k"] for r in keys.orderBy("k").collect()]
-    if len(sample) < 2:
+    if not sample:
         return F.lit(0)
     step = len(sample) / buckets
     picks = sorted({min(len(sample) - 1, int(round(i * step))) for i in range(1, buckets)})
     bounds = [sample[i] for i in picks]
-    arr = F.array(*[F.struct(*[F.lit(v).alias(f"k{j}") for j, v in enumerate(b)]) for b in bounds])
+    literals = [F.struct(*[F.lit(v).alias(f"k{j}") for j, v in enumerate(b)]) for b in bounds]
     key = F.struct(*_key_fields(order))
-    return F.size(F.filter(arr, lambda b: b < key))
+    # Two steps, first among the last boundaries of the chunks and then within
+    # one chunk, so a row is compared with few of many boundaries.
+    width = math.isqrt(len(literals) - 1) + 1
+    chunks = [literals[i : i + width] for i in range(0, len(literals), width)]
+    passed = F.size(F.filter(F.array(*[c[-1] for c in chunks]), lambda b: b < key))
+    within = F.get(F.array(*[F.array(*c) for c in chunks]), passed)
+    return passed * width + F.when(passed < len(chunks), F.size(F.filter(within, lambda b: b < key))).otherwise(0)
 
 
 def running_totals(
@@ -72,7 +77,7 @@ def running_totals(
     for name, expr in sums.items():
         bucketed = bucketed.withColumn(f"_v_{name}", expr)
     totals = bucketed.groupBy("_bucket").agg(*[F.sum(f"_v_{name}").alias(f"_t_{name}") for name in sums])
-    # One row per bucket (at most MAX_BUCKETS): a single ordered window is fine here.
+    # One row per bucket (about a million rows each): a single ordered window is fine here.
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "_bucket", *[F.coalesce(F.sum(f"_t_{name}").over(before), F.lit(0)).alias(f"_o_{name}") for name in sums]

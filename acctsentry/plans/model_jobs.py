@@ -14,6 +14,7 @@ import hashlib
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,8 +88,10 @@ def latest_run(spark: SparkSession, tables_dir: str) -> str | None:
     try:
         runs = spark.read.parquet(f"{model_home(spark, tables_dir)}/runs")
         best = runs.orderBy(F.col("saved_ms").desc(), F.col("path").desc()).limit(1).collect()
-    except Exception:  # no run saved yet
-        return None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # no run saved yet
     return best[0]["path"] if best else None
 
 

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import csv
+import io
+
 import pytest
 
 from acctsentry import schema as S
 from acctsentry.operators import categories as CT
 from acctsentry.operators import ingest as IN
+from acctsentry.operators import ordering
 from acctsentry.plans import table_jobs as TJ
 from acctsentry.plans import table_jobs_sql as TS
+from acctsentry.sources import sinks
 from tests.compare import assert_same
 
 CASES = [
@@ -33,7 +38,6 @@ def test_csv_sink_file_text(spark, table_dir):
     assert_same(TJ.csv_sink(spark, table_dir), TS.CSV_SINK_SQL, table_dir, None, ordered=True)
     listing = TJ.risk_listing_rows(spark, table_dir)
     path = spark.conf.get("spark.checkpoint.dir")
-    from acctsentry.sources import sinks
     from pyspark.sql import functions as F
 
     out = f"{path}/csv-text-check-{len(rows)}-{abs(hash(table_dir))}"
@@ -85,6 +89,42 @@ def test_ingest_reasons_and_missing_columns(spark):
     assert err.value.missing == ["tx_amt", "channel_code"]
 
 
+def test_ingest_sets_malformed_values_aside(spark):
+    # Made-up export in which every value is text, one hour with a letter.
+    raw = spark.createDataFrame(EDGE_ROWS, S.TXN_SCHEMA)
+    raw = raw.select(*[raw[c].cast("string").alias(c) for c in raw.columns])
+    raw = raw.replace({"24": "7h"}, subset=["tx_time"])
+    rows = {r["row_id"]: r for r in IN.prepare_raw_transactions(raw).collect()}
+    assert rows[5]["reason"] == "malformed tx_time: 7h" and rows[5]["tx_time"] is None
+    assert rows[1]["reason"] is None and rows[1]["tx_time"] == 3
+
+
+def test_csv_parts_join_to_one_file(spark, tmp_path):
+    rows = [(f"A{i:03}" + " " * (i % 2), 'say "hi", ok' if i % 3 else None) for i in range(200)]
+    table = spark.createDataFrame(rows, "acct_nbr string, note string").repartition(5)
+    for name, order in (("sorted", ["acct_nbr"]), ("plain", None)):
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        try:
+            sinks.write_csv(table, str(tmp_path / name), order)
+        finally:
+            spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        parts = sorted((tmp_path / name).glob("part-*"))
+        assert len(parts) > 1
+        with io.StringIO("".join(p.read_text() for p in parts), newline="") as text:
+            header, *body = csv.reader(text)
+        assert header == ["acct_nbr", "note"]
+        want = [[a, b or ""] for a, b in rows]
+        assert (body if order else sorted(body)) == want
+        back = sinks.read_csv(spark, str(tmp_path / name), "acct_nbr string, note string")
+        assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_positions_over_many_ranges(spark):
+    table = spark.range(5000).selectExpr("id", "(id * 7919) % 5000 AS k")
+    found = ordering.add_positions(table, [("k", False), ("id", True)], rows_per_bucket=50).collect()
+    assert all(row["pos"] == 5000 - row["k"] for row in found) and len(found) == 5000
+
+
 def test_dedupe_keeps_smallest_id_and_is_idempotent(spark):
     raw = spark.createDataFrame(EDGE_ROWS, S.TXN_SCHEMA)
     once = IN.dedupe_resent(raw)
