@@ -10,6 +10,7 @@ on their full sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,10 +24,9 @@ from acctsentry.llm.shingles import shingle_sets
 from acctsentry.llm.tables import documents, running_total, stored, text_slices
 
 THRESHOLD_PERCENT = 85
-# 28 bands of 7 minima: two documents at the threshold share no band with a
-# probability of 2 in 100,000, at 0.9 of 1 in 100 million.
-BANDS, ROWS = 28, 7
-MINIMA = BANDS * ROWS
+MINIMA = 196
+# The probability that two documents at the threshold share no band.
+MISSED = 2e-5
 KEPT_BITS = 4
 # A pair is decided on its full sets unless its estimate lies this many
 # standard errors below the threshold.
@@ -39,6 +39,18 @@ _SEEDS = mix(np.arange(1, 2 * MINIMA + 1, dtype=np.uint64)).astype(np.uint32)
 _FACTORS, _ADDENDS = _SEEDS[:MINIMA] | np.uint32(1), _SEEDS[MINIMA:]
 
 
+def banding(percent: int) -> tuple[int, int]:
+    """The number of bands and of minima in each: the longest bands of which
+    there are enough to miss at most ``MISSED`` of the pairs at the threshold.
+    At 85 percent these are 28 bands of 7, at 80 percent 28 of 5."""
+    alike = min(percent, 99) / 100
+    for rows in range(MINIMA, 0, -1):
+        bands = math.ceil(math.log(MISSED) / math.log1p(-(alike**rows)))
+        if bands * rows <= MINIMA:
+            return bands, rows
+    raise ValueError(f"{MINIMA} minima are too few to find pairs that are {percent} percent alike")
+
+
 def minima(shingles: np.ndarray) -> np.ndarray:
     """The smallest value of a non-empty set under each hash function."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
@@ -122,6 +134,8 @@ def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFr
     and each family is compared in blocks, every two blocks in a task of their
     own.  A task reports only links that join documents not joined yet.
     """
+    n_bands, n_rows = banding(percent)
+
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sizes, prints, bands = [], [], []
@@ -129,8 +143,8 @@ def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFr
                 sizes.append(len(shingles))
                 prints.append(shingles.sum(dtype=np.uint64).tobytes() + mix(shingles).sum(dtype=np.uint64).tobytes())
                 if len(shingles):
-                    rows = minima(shingles).reshape(BANDS, ROWS).astype(np.uint64)
-                    keys = mix((rows * _FACTORS[:ROWS]).sum(1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+                    rows = minima(shingles)[: n_bands * n_rows].reshape(n_bands, n_rows).astype(np.uint64)
+                    keys = mix((rows * _FACTORS[:n_rows]).sum(1, dtype=np.uint64) + np.arange(n_bands, dtype=np.uint64))
                     bands.append(keys.view(np.int64))
                 else:
                     bands.append(np.zeros(0, np.int64))
@@ -187,8 +201,8 @@ def corpus_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(documents(spark, tables_dir))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """``docs`` without the documents that have a near duplicate with a
     smaller doc_id in their group."""
-    dropped = near_duplicates(docs).where("NOT kept").select("doc_id")
+    dropped = near_duplicates(docs, percent).where("NOT kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

@@ -15,6 +15,9 @@ from acctsentry.llm.sequence_packing import pack_documents
 from acctsentry.llm.source_mixing import mix_sources
 from acctsentry.llm.tables import documents, stored
 
+# Documents that share this much of their shingles are near duplicates.
+ALIKE_PERCENT = 80
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents without a clear language."""
@@ -28,7 +31,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: s
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates."""
-    return keep_one_of_each(docs)
+    return keep_one_of_each(docs, ALIKE_PERCENT)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -72,6 +72,24 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_bands_find_nearly_all_pairs_at_the_threshold():
+    assert near_duplicates.banding(85) == (28, 7)
+    for percent in (50, 80, 85, 95, 100):
+        bands, rows = near_duplicates.banding(percent)
+        assert bands * rows <= near_duplicates.MINIMA and (1 - (percent / 100) ** rows) ** bands <= 2e-5
+
+
+def test_pipeline_drops_documents_that_are_four_fifths_alike(spark):
+    # Made-up words. The first two texts have 91 of 109 shingles in common,
+    # the third has 74 of 126 in common with the first.
+    words = [f"w{i}" for i in range(104)]
+    texts = {1: words, 2: words[:-9] + [f"x{i}" for i in range(9)], 3: [f"y{i}" for i in range(13)] + words[13:-13] + [f"z{i}" for i in range(13)]}
+    rows = [(i, " ".join(text), "en", "s", 1) for i, text in texts.items()]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = dict(corpus_pipeline.STAGES)["near-duplicate removal"](spark, table, "")
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+
+
 def test_lines_stay_in_their_first_document(docs, empty):
     rows = line_dedup.remove_shared_lines(docs)
     assert rows.columns == docs.columns
