@@ -16,13 +16,16 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from acctsentry.llm.tables import documents, running_total, stored, text_slices
 from acctsentry.llm.token_ids import encoder
 
 CAPACITY = 2048
+# Documents in a given order are packed in windows of so many ids.  Each may
+# need one sequence more than packing all at once: at most 1 in 512.
+WINDOW_IDS = 1 << 20
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -108,9 +111,20 @@ class Plan:
         return np.array(sorted(self.rows), np.int64).reshape(-1, 5)
 
 
-def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
+def find_places(plan: np.ndarray, length: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sequences and offsets of pieces, given by their lengths and their
+    numbers among the pieces of the same length."""
+    lengths, first, _, sequence, offset = plan.T
+    shift = np.int64(1) << 48
+    at = np.searchsorted(lengths * shift + first, length * shift + number, "right") - 1
+    return sequence[at] + number - first[at], offset[at]
+
+
+def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, place: Column | None = None) -> DataFrame:
     """Each document's ids and one end id, cut into pieces of at most
-    ``capacity`` ids; only the first piece of a longer one may be shorter."""
+    ``capacity`` ids; only the first piece of a longer one may be shorter.
+    ``place`` is added to each of the document's pieces."""
+    places = [] if place is None else ["place"]
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(vocabulary).encode
@@ -126,11 +140,13 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> Da
             wide, first = ids.astype("<u4"), bounds[row] + start
             crc = np.fromiter((zlib.crc32(wide[a:b]) for a, b in zip(first, first + length)), np.int64, len(row))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(crc)],
-                ["doc_id", "piece", "start", "length", "ids_crc32"],
+                [batch.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(crc),
+                 *(batch.column(c).take(pa.array(row)) for c in places)],
+                ["doc_id", "piece", "start", "length", "ids_crc32", *places],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECE_SCHEMA)
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *(place.cast("long").alias(c) for c in places))
+    return texts.mapInArrow(cut, PIECE_SCHEMA + "".join(f", {c} long" for c in places))
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = CAPACITY) -> DataFrame:
@@ -146,14 +162,11 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
     plan = docs.sparkSession.sparkContext.broadcast(Plan(counts, capacity).table())
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        length, first, _, sequence, offset = plan.value.T
-        shift = np.int64(1) << 48
         for batch in batches:
-            number = batch.column("_number").to_numpy()
-            at = np.searchsorted(length * shift + first, batch.column("length").to_numpy() * shift + number, "right") - 1
+            sequence, offset = find_places(plan.value, batch.column("length").to_numpy(), batch.column("_number").to_numpy())
             columns = [batch.column(i) for i in range(5)]
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(sequence[at] + number - first[at]), pa.array(offset[at])],
+                [*columns, pa.array(sequence), pa.array(offset)],
                 [*batch.schema.names[:5], "sequence_id", "offset"],
             )
 
@@ -161,6 +174,44 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
     return numbered.mapInArrow(place, PIECE_SCHEMA + ", sequence_id long, offset long")
 
 
+def pack_in_order(docs: DataFrame, place: Column, vocabulary: str | None = None, capacity: int = CAPACITY, window_ids: int = WINDOW_IDS) -> DataFrame:
+    """Like ``pack_documents``, but the sequences follow the documents' order
+    by ``place``, a number of its own for each row.
+
+    The pieces in this order are cut into windows of ``window_ids`` ids.  Each
+    window is packed by itself and its sequences come after those of the windows
+    before it, so what the documents hold at any point of their order, the
+    sequences hold there too, within one window.  Inside a window, sequences
+    are ordered by the mean place of their ids.
+    """
+    pieces = stored(cut_pieces(docs, vocabulary or default_vocabulary(), capacity, place), "ordered-pieces")
+    pieces = pieces.withColumn("_range", F.shiftright("place", 13))
+    totals = pieces.groupBy("_range").agg(F.sum("length").alias("_ids"))
+    before = totals.select("_range", (F.sum("_ids").over(Window.orderBy("_range")) - F.col("_ids")).alias("_before"))
+    up_to = Window.partitionBy("_range").orderBy("place", "piece").rowsBetween(Window.unboundedPreceding, 0)
+    pieces = pieces.withColumn("_inside", F.sum("length").over(up_to) - F.col("length")).join(before, "_range")
+    pieces = pieces.withColumn("window", F.floor((F.col("_before") + F.col("_inside")) / window_ids)).drop("_range", "_before", "_inside")
+
+    def pack(window: pa.Table) -> pa.Table:
+        window = window.sort_by([("place", "ascending"), ("piece", "ascending")])
+        length = window["length"].to_numpy()
+        counts = np.bincount(length)
+        number = np.empty(len(length), np.int64)
+        by_length = np.argsort(length, kind="stable")
+        number[by_length] = np.arange(len(length)) - np.repeat(np.cumsum(counts) - counts, counts)
+        plan = Plan({int(n): int(counts[n]) for n in np.flatnonzero(counts)}, capacity)
+        sequence, offset = find_places(plan.table(), length, number)
+        middle = np.bincount(sequence, (np.cumsum(length) - length / 2) * length) / np.bincount(sequence, length)
+        rank = np.empty(plan.sequences, np.int64)
+        rank[np.argsort(middle, kind="stable")] = np.arange(plan.sequences)
+        return window.drop_columns(["place"]).append_column("sequence", pa.array(rank[sequence])).append_column("offset", pa.array(offset))
+
+    packed = stored(pieces.groupBy("window").applyInArrow(pack, PIECE_SCHEMA + ", window long, sequence long, offset long"), "packed-windows")
+    sizes = packed.groupBy("window").agg((F.max("sequence") + 1).alias("_n"))
+    earlier = sizes.select("window", (F.sum("_n").over(Window.orderBy("window")) - F.col("_n")).alias("_earlier"))
+    return packed.join(earlier, "window").select(*packed.columns[:5], (F.col("_earlier") + F.col("sequence")).alias("sequence_id"), "offset")
+
+
 def pack_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Packs the whole corpus into sequences of 2048 tokens."""
     return pack_documents(documents(spark, tables_dir))

@@ -29,6 +29,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_place(docs: DataFrame) -> Column:
+    """A number that puts the rows of a table that Spark wrote as Parquet in
+    the order in which they were written.  ``docs`` must be the table as read."""
+
+    def number(pattern: str) -> Column:
+        return F.coalesce(F.regexp_extract(docs["_metadata.file_name"], pattern, 1).try_cast("long"), F.lit(0))
+
+    file = F.shiftleft(number(r"^part-(\d+)"), 10) + number(r"-c(\d+)\.")
+    return F.shiftleft(file, 33) + docs["_metadata.row_index"]
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_TEXT_BYTES) -> Iterator[pa.RecordBatch]:
     """Record batches with at most ``size`` bytes of text each, or one row."""
     for batch in batches:

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from acctsentry.llm.language_id import keep_clear_languages
 from acctsentry.llm.line_dedup import remove_shared_lines
 from acctsentry.llm.near_duplicates import keep_one_of_each
-from acctsentry.llm.sequence_packing import pack_documents
+from acctsentry.llm.sequence_packing import pack_in_order
 from acctsentry.llm.source_mixing import mix_sources
-from acctsentry.llm.tables import documents, stored
+from acctsentry.llm.tables import documents, stored, stored_place
 
 # Documents that share this much of their shingles are near duplicates.
 ALIKE_PERCENT = 80
@@ -41,8 +41,9 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Packs the documents into training sequences."""
-    return pack_documents(docs)
+    """Packs the documents into training sequences that follow the order of
+    the stored mixture, so that the sources keep their shares."""
+    return pack_in_order(docs, stored_place(docs))
 
 
 STAGES = [

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from acctsentry.llm import context_mixing, language_id, line_dedup, near_duplicates, neighbour_graph
 from acctsentry.llm import sequence_packing, source_mixing, training_shards, url_filter, vector_links
+from acctsentry.llm.tables import stored, stored_place
 
 WORDS = {
     "en": "the of and to in that was with for his her they had not have from this which one were".split(),
@@ -168,6 +169,39 @@ def test_pieces_hold_the_tokenizers_ids_and_fill_sequences(docs, empty, ids_of):
     assert sequence_packing.pack_documents(empty).count() == 0
 
 
+def test_pipeline_packs_in_the_order_of_the_mixture(spark):
+    # Made-up texts of over half a sequence each, so that each fills its own.
+    rows = [(i, prose(i, words=600 + i), "en", "large" if i % 4 else "small", 1) for i in range(1, 41)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    stages = dict(corpus_pipeline.STAGES)
+    mixed = stored(stages["source mixing"](spark, table, ""), "mixed")
+    order = [row.doc_id for row in mixed.select("doc_id", stored_place(mixed).alias("place")).orderBy("place").collect()]
+    packed = stages["sequence packing"](spark, mixed, "").orderBy("sequence_id").collect()
+    assert all(1024 < row.length <= 2048 for row in packed)
+    assert [row.sequence_id for row in packed] == list(range(40))
+    assert [row.doc_id for row in packed] == order
+
+
+def test_sequences_stay_within_a_window_of_their_place(spark):
+    rows = [(i, prose(i, words=5 + i * 7 % 90)) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    packed = sequence_packing.pack_in_order(table, 5000 * F.col("doc_id"), capacity=64, window_ids=2048).collect()
+    whole = sequence_packing.pack_documents(table, capacity=64).collect()
+    assert Counter(tuple(row)[:5] for row in packed) == Counter(tuple(row)[:5] for row in whole)
+    filled = Counter()
+    for row in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
+        assert row.offset == filled[row.sequence_id]
+        filled[row.sequence_id] += row.length
+    total = sum(filled.values())
+    assert sorted(filled) == list(range(len(filled))) and max(filled.values()) <= 64
+    assert len(filled) <= fewest_sequences([row.length for row in packed], 64) + 1 + -(-total // 2048)
+    at = 0
+    for row in sorted(packed, key=lambda r: (r.doc_id, r.piece)):
+        assert abs(row.sequence_id / len(filled) - at / total) * total <= 2048 + 64 * 2
+        at += row.length
+    assert sequence_packing.pack_in_order(table.limit(0), F.col("doc_id")).count() == 0
+
+
 def test_shards_give_all_ids_back(spark, docs, empty, ids_of, tmp_path):
     texts = docs.select("text")
     n = training_shards.write_training_shards(texts, str(tmp_path / "shards"), key=5, length=32, per_shard=50)
