@@ -1,7 +1,7 @@
 """Removing passages that a document shares with an earlier one.
 
-Documents that share a line are found by the line's hash: every document is
-paired with the first document that holds the line.  Each pair is aligned line
+Documents that share a line, or a run of short lines, are found by its hash: every
+document is paired with the first document that holds it.  Each pair is aligned line
 by line with a patience diff, and the aligned common blocks are deleted from the
 later document.  Documents are ordered by doc_id.
 """
@@ -20,8 +20,14 @@ from acctsentry.llm.byte_spans import hash_spans, text_buffer, words
 from acctsentry.llm.tables import documents, stored, text_slices
 
 # Shorter lines, such as headings, are common by chance.  They go only along
-# with a longer line next to them.
+# with a longer line next to them or with other short lines that together have
+# as many words.
 LINE_WORDS = 5
+# Scripts written without spaces between words take about two characters for a
+# word.  Other text without any space, such as encoded data, is measured in words
+# of six characters from a length on that no word has.
+UNSPACED_WORD_CHARS = 2
+WORD_CHARS, LONGEST_WORD_CHARS = 6, 40
 
 
 def _aligned(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -42,14 +48,37 @@ def _aligned(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return series[::-1]
 
 
+def anchor_runs(words: list[int], least_words: int) -> Iterator[tuple[int, int]]:
+    """Start and end of the runs of lines that identify a passage: every long
+    line, and from every short line on the fewest short lines that together
+    have ``least_words``.  Runs don't begin with a line without words."""
+    end = total = 0
+    for start, own in enumerate(words):
+        if own >= least_words:
+            end = start + 1
+            yield start, end
+            continue
+        while total < least_words and end < len(words) and words[end] < least_words:
+            total += words[end]
+            end += 1
+        if own and total >= least_words:
+            yield start, end
+        total -= own
+
+
 def common_lines(earlier: list[int], later: list[int], later_words: list[int], least_words: int = LINE_WORDS) -> list[int]:
     """Numbers of the later document's lines that stand in a block common to
-    both.  The first copies of common lines are the anchors; blocks that have
-    changed places are aligned in further passes, and further copies of an
-    aligned line go with it."""
-    places = {line: i for i, line in reversed(list(enumerate(earlier)))}
-    firsts = {line: j for j, line in reversed(list(enumerate(later))) if later_words[j] >= least_words and line in places}
-    anchors = sorted((j, places[line]) for line, j in firsts.items())
+    both.  The first copies of common runs (``anchor_runs``) are the anchors;
+    blocks that have changed places are aligned in further passes, and further
+    copies of an aligned run go with it."""
+    n_words = dict(zip(later, later_words))
+    # Lines that the later document doesn't have end a run.
+    earlier_words = [n_words.get(line, least_words) for line in earlier]
+    places = {tuple(earlier[a:b]): a for a, b in reversed(list(anchor_runs(earlier_words, least_words)))}
+    runs = [(tuple(later[a:b]), a, b) for a, b in anchor_runs(later_words, least_words)]
+    runs = [run for run in runs if run[0] in places]
+    firsts = {run: a for run, a, _ in reversed(runs)}
+    anchors = sorted((j, places[run]) for run, j in firsts.items())
     common: set[int] = set()
     while anchors:
         for j, i in _aligned(anchors):
@@ -59,23 +88,68 @@ def common_lines(earlier: list[int], later: list[int], later_words: list[int], l
                     common.add(a)
                     a, b = a + step, b + step
         anchors = [(j, i) for j, i in anchors if j not in common]
-    return [j for j, line in enumerate(later) if j in common or line in firsts]
-
-
-def line_hashes(column: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
-    """Each text's line hashes and numbers of words, and a hash of the whole
-    text.  Lines end at a newline; null has no lines."""
+    for _, a, b in runs:
+        common.update(range(a, b))
+    return sorted(common)
+
+
+def unspaced_characters(data: np.ndarray) -> np.ndarray:
+    """Where a character begins, in UTF-8, of a script that is written without
+    spaces between words: Thai, Lao, Tibetan, Myanmar, Khmer, kana or Han."""
+    found = (data >= 0xE3) & (data <= 0xE9)
+    others = np.flatnonzero((data == 0xE0) | (data == 0xE1) | (data == 0xF0))
+    lead, second = data[others], data[np.minimum(others + 1, len(data) - 1)]
+    found[others] = np.where(
+        lead == 0xE0, second >= 0xB8,
+        np.where(lead == 0xE1, (second <= 0x82) | (second == 0x9E) | (second == 0x9F), (second >= 0xA0) & (second <= 0xB3)),
+    )
+    return found
+
+
+def line_measures(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """The lines' lengths in words, also of text without spaces."""
+    def count(marks: np.ndarray) -> np.ndarray:
+        sums = np.concatenate([[0], np.cumsum(marks)])
+        return sums[ends] - sums[begins]
+
+    characters = count((data & 0xC0) != 0x80)
+    one_piece = (n_words == 1) & (characters > LONGEST_WORD_CHARS)
+    n_words = np.where(one_piece, characters // WORD_CHARS, n_words)
+    return np.maximum(n_words, count(unspaced_characters(data)) // UNSPACED_WORD_CHARS) if (data >= 0xE0).any() else n_words
+
+
+def run_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, n_words: np.ndarray, lists: np.ndarray, least_words: int) -> pa.Array:
+    """For each text the hashes of those of its ``anchor_runs`` that consist of
+    short lines."""
+    before = np.concatenate([[0], np.cumsum(n_words)])
+    long_before = np.concatenate([[0], np.cumsum(n_words >= least_words)])
+    start = np.flatnonzero((n_words > 0) & (n_words < least_words))
+    end = np.searchsorted(before, before[start] + least_words)
+    text_end = lists[np.searchsorted(lists, start, "right")]
+    inside = end <= text_end
+    start, end = start[inside], end[inside]
+    short = long_before[end] == long_before[start]
+    start, end = start[short], end[short]
+    hashes = hash_spans(data, begins[start], ends[end - 1]).view(np.int64)
+    return pa.ListArray.from_arrays(np.searchsorted(start, lists).astype(np.int32), hashes)
+
+
+def line_hashes(column: pa.Array, least_words: int = LINE_WORDS) -> tuple[pa.Array, pa.Array, pa.Array, np.ndarray]:
+    """Each text's line hashes, the lines' lengths in words, the hashes of runs
+    of short lines, and a hash of the whole text.  Lines end at a newline; null
+    has no lines."""
     _, starts, *_ = words(column)
     data, bounds = text_buffer(column)
     breaks = np.flatnonzero(data == 10)
     begins = np.sort(np.concatenate([bounds[:-1], breaks + 1]))
     ends = np.sort(np.concatenate([breaks, bounds[1:]]))
     per_text = np.diff(np.searchsorted(breaks, bounds)) + 1
-    n_words = np.searchsorted(starts, ends) - np.searchsorted(starts, begins)
+    n_words = line_measures(data, begins, ends, np.searchsorted(starts, ends) - np.searchsorted(starts, begins))
     lists = np.concatenate([[0], np.cumsum(per_text)]).astype(np.int32)
     whole = hash_spans(data, bounds[:-1], bounds[1:])
     lines = hash_spans(data, begins, ends).view(np.int64)
-    return pa.ListArray.from_arrays(lists, lines), pa.ListArray.from_arrays(lists, n_words.astype(np.int32)), whole.view(np.int64)
+    runs = run_hashes(data, begins, ends, n_words, lists, least_words)
+    return pa.ListArray.from_arrays(lists, lines), pa.ListArray.from_arrays(lists, n_words.astype(np.int32)), runs, whole.view(np.int64)
 
 
 def shared_lines(docs: DataFrame, least_words: int = LINE_WORDS) -> DataFrame:
@@ -83,8 +157,8 @@ def shared_lines(docs: DataFrame, least_words: int = LINE_WORDS) -> DataFrame:
     an earlier one holds, the numbers of the lines to delete."""
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, size=1 << 19):
-            lines, n_words, whole = line_hashes(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(whole), lines, n_words], ["doc_id", "text_hash", "lines", "words"])
+            lines, n_words, runs, whole = line_hashes(batch.column("text"), least_words)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(whole), lines, n_words, runs], ["doc_id", "text_hash", "lines", "words", "runs"])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,9 +167,9 @@ def shared_lines(docs: DataFrame, least_words: int = LINE_WORDS) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(removed, pa.list_(pa.int32()))], ["doc_id", "text_hash", "removed"])
 
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    read_lines = stored(texts.mapInArrow(read, "doc_id long, text_hash long, lines array<long>, words array<int>"), "document-lines")
-    each = read_lines.select("doc_id", F.explode(F.arrays_zip("lines", "words")).alias("line")).where(F.col("line.words") >= least_words)
-    each = each.select("doc_id", F.col("line.lines").alias("line")).distinct()
+    read_lines = stored(texts.mapInArrow(read, "doc_id long, text_hash long, lines array<long>, words array<int>, runs array<long>"), "document-lines")
+    long_lines = F.filter("lines", lambda line, i: F.get("words", i) >= least_words)
+    each = read_lines.select("doc_id", F.explode(F.concat(long_lines, "runs")).alias("line")).distinct()
     first = each.groupBy("line").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
     pairs = each.join(first, "line").where("doc_id <> first_id").select("doc_id", "first_id").distinct()
     # A doc_id that occurs twice stands for its text with the smallest hash.
@@ -112,8 +186,9 @@ def remove_shared_lines(docs: DataFrame, least_words: int = LINE_WORDS) -> DataF
     """``docs`` with all its rows and columns, and without the text that an
     earlier document holds.
 
-    A line of ``least_words`` words or more that stands in several documents
-    stays in the one with the smallest doc_id.  A text may become empty.  Null
+    A line of ``least_words`` words or more, or a run of shorter lines that
+    together have as many, stays in the one with the smallest doc_id if it stands
+    in several documents.  A text may become empty.  Null
     texts and rows without doc_id stay as they are.  If a doc_id occurs twice
     with different texts, only the text with the smallest hash is changed.
     """
@@ -144,7 +219,7 @@ def hash_texts(column: pa.Array) -> list[int]:
     """The hashes of whole texts that ``line_hashes`` gives."""
     out: list[int] = []
     for batch in text_slices([pa.RecordBatch.from_arrays([column], ["text"])], size=1 << 19):
-        out += line_hashes(batch.column("text"))[2].tolist()
+        out += line_hashes(batch.column("text"))[3].tolist()
     return out
 
 

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -106,6 +107,25 @@ def test_moved_and_short_lines():
     assert line_dedup.common_lines([5], [5], [1]) == []
 
 
+def test_runs_of_short_lines_and_unspaced_text_are_found(spark):
+    # Made-up passages: a list, and Chinese and Thai without spaces.
+    items = "two eggs\nmilk\n\nsome flour\na pan\nsalt"
+    chinese, thai = "今天天气很好我们一起去公园散步吧", "วันนี้อากาศดีมากเราไปเดินเล่นกัน"
+    code = "QUJDREVGR0hJSktMTU5PUFFSU1RVVldYWVphYmNkZWZnaGlqa2xtbm9w"
+    texts = [items, f"{prose(1)}\n{items}\nend", chinese, f"开始\n{chinese}", thai, thai, code, code, "milk\nsalt", "milk\nsalt", "é" * 30, "é" * 30]
+    rows = line_dedup.remove_shared_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [row.text for row in rows.orderBy("doc_id").collect()] == [items, f"{prose(1)}\nend", chinese, "开始", thai, "", code, "", *texts[8:]]
+
+
+def test_hashed_runs_are_the_runs_that_are_aligned():
+    draw = random.Random(4)
+    texts = ["\n".join(" ".join("abc"[: draw.randrange(4)] * draw.randrange(3)) for _ in range(draw.randrange(1, 30))) for _ in range(50)]
+    _, words, runs, _ = line_dedup.line_hashes(pa.array([*texts, None, ""]))
+    for text, n_words, found in zip(texts, words.to_pylist(), runs.to_pylist()):
+        short = ["\n".join(text.split("\n")[a:b]) for a, b in line_dedup.anchor_runs(n_words, 5) if n_words[a] < 5]
+        assert found == line_dedup.hash_texts(pa.array(short, pa.string()))
+
+
 def test_every_source_stays_within_one_block_of_its_share():
     weights = source_mixing.whole_weights({"a": 0.5, "b": 0.3, "c": 0.2, "d": 0.0001}, 100)
     slots, period = source_mixing.one_period(weights), sum(weights.values())
