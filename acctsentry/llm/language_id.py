@@ -206,7 +206,10 @@ def identify_corpus_languages(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def keep_clear_languages(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents that are in no learned language or in no
-    clear one."""
+    clear one.  If no document is labelled that a language could be learned
+    from, all texts with a letter are kept."""
     network = fit_language_network(docs.where(~held_out(F.col("doc_id"))))
+    if network is None:
+        return docs.where(has_letter(F.col("text")))
     found = predict_language(docs, network)
     return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= CLEAR_SCORE)).select(*docs.columns)

@@ -247,6 +247,13 @@ def test_languages_of_held_out_texts(docs, empty):
     assert {r.lang_pred for r in language_id.predict_language(docs, None).collect()} == {"und"}
 
 
+def test_unlabelled_texts_with_letters_are_kept(docs):
+    kept = language_id.keep_clear_languages(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert kept.columns == docs.columns
+    expected = Counter(row[0] for row in made_up_documents() if any(c.isalpha() for c in row[1] or ""))
+    assert Counter(row.doc_id for row in kept.collect()) == expected
+
+
 def test_scores_count_tokens_and_prefer_seen_text(docs, empty):
     learn = F.coalesce(F.col("doc_id") % 5 != 0, F.lit(True))
     found = context_mixing.score_texts(docs, learn).collect()
