@@ -194,13 +194,12 @@ def refine(spelled: np.ndarray, in_kind: np.ndarray, in_all: np.ndarray, n_kind:
 
 
 def common_words(texts: DataFrame) -> np.ndarray:
-    """Hashes of the commonest words of ``texts``, the commonest first.  Only
-    words among the commonest of some slice of the texts are counted."""
+    """Hashes of the commonest words of ``texts``, the commonest first.  Every
+    word is counted in full, however the texts are split into partitions."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, size=SLICE_BYTES):
             hashes, times = np.unique(words(batch.column("text"))[3], return_counts=True)
-            best = np.argsort(-times, kind="stable")[: 4 * COMMON_WORDS]
-            yield pa.RecordBatch.from_pydict({"word": hashes[best].view(np.int64), "times": times[best]})
+            yield pa.RecordBatch.from_pydict({"word": hashes.view(np.int64), "times": times})
 
     counted = texts.select("text").mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
     return np.array([row["word"] for row in counted.orderBy(F.desc("times"), "word").limit(COMMON_WORDS).collect()], np.int64).view(np.uint64)

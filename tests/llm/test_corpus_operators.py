@@ -282,6 +282,15 @@ def test_scores_of_unseen_texts_beat_single_token_counts(spark):
     assert sum(row.score for row in found) > sum(row.base_score for row in found)
 
 
+def test_common_words_do_not_depend_on_partitions(spark):
+    # Made-up texts: 300 words of its own, twice each, and one that all have.
+    own = "array_join(transform(sequence(1, 300), i -> concat('w', id, 'x', i, ' w', id, 'x', i)), ' ')"
+    texts = spark.range(0, 20, 1, 20).selectExpr(f"concat({own}, ' shared') AS text")
+    shared = context_mixing.words(pa.array(["shared"]))[3][0]
+    apart, together = context_mixing.common_words(texts), context_mixing.common_words(texts.coalesce(1))
+    assert apart[0] == shared and apart.tolist() == together.tolist()
+
+
 def test_token_probabilities_add_up_to_one():
     spelled = np.log10([0.4, 0.3, 0.2, 0.1])
     in_kind, in_all = np.array([5, 1, 0, 0]), np.array([7, 1, 2, 0])
