@@ -7,19 +7,23 @@ counts as much as its transactions without copying its row once per
 transaction.  The classifier is MLlib's gradient-boosted trees; every
 boosting round is a distributed pass over the training rows.
 
-Early stopping uses MLlib's validation indicator: the validation split is
-held out of the fit and boosting stops when the validation log-loss stops
-improving by ``VALIDATION_TOL``, but never inside the first ``MIN_ROUNDS``
-rounds (the patience window).
+Boosting stops once ``PATIENCE`` rounds have brought no better ROC area on the
+validation split, and the model keeps the trees up to the best round.  MLlib
+can only stop on a loss, so rounds are fitted in growing runs: one pass over
+the validation rows gives the area after every round of a run, and a run that
+is too short to tell is fitted again with twice the rounds.  Every round draws
+its samples from its own seed, so a longer run begins with the same trees.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -48,11 +52,14 @@ TREE_PARAMS = {
     "maxIter": 1500,
     "seed": SEED,
 }
-VALIDATION_TOL = 1e-4
-# Rounds without a better validation score before boosting stops; MLlib
-# stops at the first round without improvement, so a fit that stops inside
-# this window is replaced by one of exactly this many rounds.
-MIN_ROUNDS = 50
+# Rounds without a better validation score before boosting stops, and the
+# rounds of the first run.
+PATIENCE = 50
+FIRST_ROUNDS = 60
+# Trees that score the validation rows in one projection.
+TREES_AT_ONCE = 100
+# Validation scores are compared to this many parts of one, as they are published.
+SCORE_PARTS = 10_000
 # Training rows per partition of the fitted data: every boosting level is a
 # job over all partitions, so small training sets use few partitions and
 # large ones spread over the cluster.
@@ -105,25 +112,88 @@ def with_weights(rows: DataFrame, count: str = "row_weight", label: str = LABEL)
     return rows.withColumn("weight", F.col(count).cast("double") * factor)
 
 
-def classifier_pipeline(
-    features: Sequence[str] = S.FEATURES, params: dict | None = None, early_stopping: bool = True
-) -> Pipeline:
-    """Feature vector assembly and the weighted boosted-tree classifier;
-    with ``early_stopping`` the rows flagged ``is_validation`` are held out
-    of the fit and stop the boosting."""
+def classifier_pipeline(features: Sequence[str] = S.FEATURES, params: dict | None = None) -> Pipeline:
+    """Feature vector assembly and the weighted boosted-tree classifier."""
     settings = dict(TREE_PARAMS, **(params or {}))
-    if early_stopping:
-        settings.update(validationIndicatorCol="is_validation", validationTol=VALIDATION_TOL)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(featuresCol="features", labelCol=LABEL, weightCol="weight", lossType="logistic", **settings)
     return Pipeline(stages=[assembler, gbt])
 
 
+def auc_by_rounds(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rounds, auc``: the ROC area over ``rows`` of the model's first tree, its
+    first two, and so on; null where the rows hold one label only.
+
+    Scores are compared at four decimals, equal ones counting one half.  Each
+    task counts the labels at every score, so only counts are shuffled.
+    """
+    assembler, boosted = model.stages
+    scored = assembler.transform(rows).select(LABEL, "features", F.lit(0.0).alias("margin"))
+    counts = None
+    for first in range(0, boosted.getNumTrees, TREES_AT_ONCE):
+        trees = boosted.trees[first : first + TREES_AT_ONCE]
+        weights = np.array(boosted.treeWeights[first : first + TREES_AT_ONCE])
+        if first:
+            scored = scored.checkpoint()
+        columns = [f"tree_{i}" for i in range(len(trees))]
+        for tree, column in zip(trees, columns):
+            scored = tree.setPredictionCol(column).transform(scored)
+        part = scored.select(LABEL, "margin", *columns).mapInArrow(_count_labels(first, weights), "rounds int, score int, pos long, neg long")
+        counts = part if counts is None else counts.union(part)
+        step = sum((F.col(c) * float(w) for c, w in zip(columns, weights)), F.col("margin"))
+        scored = scored.select(LABEL, "features", step.alias("margin"))
+    groups = counts.groupBy("rounds", "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    # At most SCORE_PARTS + 1 rows for each number of rounds.
+    below = F.sum("neg").over(Window.partitionBy("rounds").orderBy("score")) - F.col("neg") / 2
+    areas = groups.withColumn("good", F.col("pos") * below).groupBy("rounds").agg(F.sum("good").alias("good"), (F.sum("pos") * F.sum("neg")).alias("pairs"))
+    return areas.select("rounds", F.when(F.col("pairs") > 0, F.col("good") / F.col("pairs")).alias("auc"))
+
+
+def _count_labels(first: int, weights: np.ndarray):
+    """For each number of trees, how many rows of each label have each score."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            label = batch.column(0).to_numpy() == 1
+            steps = np.column_stack([c.to_numpy() for c in batch.columns[2:]]) * weights
+            margins = batch.column(1).to_numpy()[:, None] + np.cumsum(steps, axis=1)
+            scores = np.rint(SCORE_PARTS / (1 + np.exp(-2 * margins))).astype(np.int64)
+            keys = scores + np.arange(len(weights)) * (SCORE_PARTS + 1)
+            found, where = np.unique(keys, return_inverse=True)
+            total = np.bincount(where.ravel(), minlength=len(found))
+            pos = np.bincount(where.reshape(keys.shape)[label].ravel(), minlength=len(found))
+            rounds = first + 1 + found // (SCORE_PARTS + 1)
+            yield pa.RecordBatch.from_pydict(
+                {"rounds": rounds.astype(np.int32), "score": (found % (SCORE_PARTS + 1)).astype(np.int32), "pos": pos, "neg": total - pos}
+            )
+
+    return count
+
+
+def first_rounds(model: PipelineModel, rounds: int) -> PipelineModel:
+    """The model with its first ``rounds`` trees only."""
+    assembler, boosted = model.stages
+    context = SparkSession.getActiveSession().sparkContext
+    jvm, gateway, java = context._jvm, context._gateway, boosted._java_obj
+    trees = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, rounds)
+    weights = gateway.new_array(jvm.double, rounds)
+    for i, (tree, weight) in enumerate(zip(java.trees()[:rounds], boosted.treeWeights)):
+        trees[i], weights[i] = tree, weight
+    shorter = GBTClassificationModel(jvm.org.apache.spark.ml.classification.GBTClassificationModel(java.uid(), trees, weights))
+    return PipelineModel([assembler, shorter])
+
+
 def fit_classifier(
-    rows: DataFrame, features: Sequence[str] = S.FEATURES, params: dict | None = None
+    rows: DataFrame,
+    features: Sequence[str] = S.FEATURES,
+    params: dict | None = None,
+    patience: int = PATIENCE,
+    first_run: int = FIRST_ROUNDS,
 ) -> PipelineModel:
-    """Fit on rows of the train and validation splits (``split`` column);
-    validation rows only decide when boosting stops.
+    """Fit on the rows of the train split (``split`` column) and keep the trees
+    up to the round with the best ROC area on the validation split, the first
+    of equal ones, which ``patience`` rounds or the most allowed have followed.
+    If the validation split lacks a label, ``patience`` rounds are kept.
 
     The rows are hash-partitioned by account into a number of partitions
     that follows their count and sorted within each partition, so the
@@ -131,25 +201,21 @@ def fit_classifier(
     run whatever the upstream partitioning and the number of cores.
     """
     selected = rows.where(F.col("split").isin("train", "validation")).select(
-        ACCT,
-        *features,
-        F.col(LABEL).cast("double").alias(LABEL),
-        "weight",
-        (F.col("split") == "validation").alias("is_validation"),
+        ACCT, "split", *features, F.col(LABEL).cast("double").alias(LABEL), "weight"
     )
     parts = max(1, -(-selected.count() // ROWS_PER_FIT_PARTITION))
     fit_rows = selected.repartition(parts, ACCT).sortWithinPartitions(ACCT).drop(ACCT).persist()
+    most = dict(TREE_PARAMS, **(params or {}))["maxIter"]
+    rounds = min(first_run, most)
     try:
-        model = classifier_pipeline(features, params).fit(fit_rows)
-        rounds = dict(TREE_PARAMS, **(params or {}))["maxIter"]
-        if model.stages[-1].getNumTrees < min(MIN_ROUNDS, rounds):
-            # Stopped inside the patience window: the validation loss of
-            # the first rounds is noise, so fit the full window instead.
-            window = dict(params or {}, maxIter=min(MIN_ROUNDS, rounds))
-            model = classifier_pipeline(features, window, early_stopping=False).fit(
-                fit_rows.where(~F.col("is_validation"))
-            )
-        return model
+        while True:
+            model = classifier_pipeline(features, dict(params or {}, maxIter=rounds)).fit(fit_rows.where("split = 'train'"))
+            areas = auc_by_rounds(model, fit_rows.where("split = 'validation'")).where("auc IS NOT NULL")
+            best = areas.orderBy(F.desc("auc"), "rounds").first()
+            keep = min(patience, rounds) if best is None else best["rounds"]
+            if best is None or rounds == most or rounds - keep >= patience:
+                return first_rounds(model, keep)
+            rounds = min(2 * rounds, most)
     finally:
         fit_rows.unpersist()
 

@@ -78,6 +78,7 @@ class TrainedModel:
         """Save model and settings to a fresh run folder, then log the run."""
         path = f"{home}/run-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
         M.save_model(self.model, path, self.threshold)
+        self.scores.write.mode("errorifexists").parquet(f"{path}/scores")
         log = spark.createDataFrame([(int(time.time() * 1000), path)], "saved_ms long, path string")
         log.coalesce(1).write.mode("append").parquet(f"{home}/runs")
         return path
@@ -117,14 +118,15 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test-split metrics at the threshold tuned on the validation split."""
-    trained = TrainedModel(spark, tables_dir)
-    return holdout_metrics(trained)
+    """Test-split metrics of the latest saved run, at the threshold that was
+    tuned on its validation split."""
+    run = saved_run(spark, tables_dir)
+    scores = spark.read.parquet(f"{run}/scores")
+    return holdout_metrics(scores.where(F.col("split") == "test"), M.load_settings(spark, run)["threshold"])
 
 
-def holdout_metrics(trained: TrainedModel) -> DataFrame:
-    test = trained.split_scores("test")
-    counts = EV.classification_counts(test, trained.threshold, "p")
+def holdout_metrics(test: DataFrame, threshold: float) -> DataFrame:
+    counts = EV.classification_counts(test, threshold, "p")
     auc = EV.roc_auc(test, "p").select("auc")
     summary = EV.score_summary(test, "p")
     return EV.join_one_row(EV.join_one_row(counts, auc), summary)
@@ -250,8 +252,8 @@ def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count and share of December transactions per fraud label."""
     t = _t(spark, tables_dir)
-    labelled = EV.label_from_watchlist(december_rows(t.txn_detail), t.alert_list)
-    counts = labelled.groupBy(LABEL).agg(F.count(F.lit(1)).alias("row_count"))
+    accounts = december_rows(t.txn_detail).groupBy(ACCT).agg(F.count(F.lit(1)).alias("n"))
+    counts = EV.label_accounts(accounts, t.alert_list).groupBy(LABEL).agg(F.sum("n").alias("row_count"))
     total = counts.agg(F.sum("row_count").alias("_all"))
     return EV.join_one_row(counts, total).select(
         F.col(LABEL).cast("int").alias(LABEL), "row_count", (F.col("row_count") / F.col("_all")).alias("share")
@@ -262,7 +264,8 @@ def label_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Absolute correlation of each feature with the label over December
     transactions, strongest first."""
     t = _t(spark, tables_dir)
-    return M.label_correlation(training_rows(t.txn_detail, t.acct_list, t.alert_list))
+    ensure_checkpoint_dir(spark)
+    return M.label_correlation(training_rows(t.txn_detail, t.acct_list, t.alert_list).checkpoint())
 
 
 def leakage_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,7 +280,7 @@ def monthly_fraud_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     list (written as one JSON record).  Returns one summary row."""
     trained = TrainedModel(spark, tables_dir)
     run = trained.save(spark, model_home(spark, tables_dir))
-    held_out = holdout_metrics(trained)
+    held_out = holdout_metrics(trained.split_scores("test"), trained.threshold)
     scores, threshold = january_scores(spark, tables_dir, run)
     risk = RK.account_risk(scores, threshold)
     base = output_dir(spark, "monthly_run")

@@ -97,3 +97,39 @@ def test_saved_threshold_reads_back(spark):
     M.save_settings(base, 0.3125)
     got = M.load_settings(spark, base)
     assert got["threshold"] == 0.3125 and list(got["night_hours"]) == [0, 1, 2, 3, 4, 5]
+
+
+def test_boosting_keeps_the_best_round_that_worse_ones_followed(spark):
+    """On made-up rows, the ROC area of every number of trees equals the one
+    counted over all pairs, and the fit keeps the first best number."""
+    draw = np.random.default_rng(1)
+    x = draw.normal(size=(600, 2))
+    label = (x[:, 0] + draw.normal(size=600) > 1).astype(int)
+    split = np.where(np.arange(600) % 3 == 0, "validation", "train")
+    rows = spark.createDataFrame(
+        [(f"ACCT{i}", float(a), float(b), int(y), 1.0, str(s)) for i, ((a, b), y, s) in enumerate(zip(x, label, split))],
+        "acct_nbr string, f1 double, f2 double, is_fraud int, weight double, split string",
+    )
+    params = {"maxDepth": 2, "stepSize": 0.3, "maxIter": 24}
+    kept = M.fit_classifier(rows, ["f1", "f2"], params, patience=6, first_run=8)
+    n = kept.stages[-1].getNumTrees
+    validation = rows.where("split = 'validation'")
+
+    def area(model) -> float:
+        scored = M.score_accounts(model, validation, ["is_fraud"]).toPandas()
+        p, y = scored["p"].round(4).to_numpy(), scored["is_fraud"].to_numpy() == 1
+        above, equal = p[y][:, None] > p[~y], p[y][:, None] == p[~y]
+        return float((above + equal / 2).mean())
+
+    train = rows.where("split = 'train'").repartition(1, "acct_nbr").sortWithinPartitions("acct_nbr")
+    longest = M.classifier_pipeline(["f1", "f2"], params).fit(train)
+    areas = {r["rounds"]: r["auc"] for r in M.auc_by_rounds(longest, validation).collect()}
+    assert sorted(areas) == list(range(1, 25))
+    for rounds in (1, 2, 9, 24):
+        assert abs(areas[rounds] - area(M.first_rounds(longest, rounds))) < 1e-9
+    followed = next(r for r in range(1, 25) if all(areas[k] <= areas[r] for k in range(1, min(24, r + 6) + 1)) and all(areas[k] < areas[r] for k in range(1, r)))
+    assert n >= followed and areas[n] == max(areas[k] for k in range(1, min(24, n + 6) + 1))
+    assert area(kept) == area(M.first_rounds(longest, n))
+    # Without both labels there is nothing to compare: the patience window is kept.
+    one_label = rows.where("split = 'train' OR is_fraud = 0")
+    assert M.fit_classifier(one_label, ["f1", "f2"], params, patience=3, first_run=4).stages[-1].getNumTrees == 3
