@@ -1,54 +1,65 @@
-"""Reading transaction CSV extracts whose files differ in text encoding.
+"""Reading transaction CSV extracts whose files differ in text encoding and in
+the order of their columns.
 
-Bank exports arrive as UTF-8 or as Big5 (Traditional Chinese).  Each file
-is decoded with the first of ``ENCODINGS`` that decodes all of its bytes
-without a replacement: the check runs on the executors, one task per file
-(``binaryFile`` source and an Arrow-batched pandas UDF), and only the
-file's path and chosen encoding come back to the driver.  Files are then
-read by Spark's CSV reader, one read per encoding, as text columns whose
-trimmed header names are cast by name to the declared types.
+Bank exports arrive as UTF-8 or as Big5 (Traditional Chinese).  Each file is
+decoded with the first of ``ENCODINGS`` that decodes all of its bytes without
+a replacement.  The check reads the files as lines, so a large file is checked
+by many tasks, and decodes with the Java charsets that the CSV reader uses;
+one row per file, its encoding and header line, comes back to the driver.
+Files with the same encoding and header are then read together by Spark's CSV
+reader, as text columns that are cast by name to the declared types.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from acctsentry.operators.ingest import cast_declared, require_columns, trim_headers
 
-# Decoders tried in order, as (Python codec, Java charset for the reader).
-ENCODINGS = (("utf-8", "UTF-8"), ("big5", "Big5"), ("cp950", "x-windows-950"))
+# Java charsets tried in order; the last one is known as CP950.
+ENCODINGS = ("UTF-8", "Big5", "x-windows-950")
+# What decoding puts in place of bytes that a charset doesn't have.
+REPLACEMENT = "�"
+# ``decode`` fails on such bytes unless this setting asks for replacements.
+REPLACING_CONF = "spark.sql.legacy.codingErrorAction"
 
 
 class UndecodableFileError(ValueError):
     """Raised with the files no listed encoding decodes."""
 
 
-@F.pandas_udf(T.StringType())
-def _first_encoding(content: pd.Series) -> pd.Series:
-    def pick(data: bytes):
-        for codec, _ in ENCODINGS:
-            try:
-                bytes(data).decode(codec, errors="strict")
-                return codec
-            except UnicodeDecodeError:
-                continue
-        return None
+@contextmanager
+def _replacing(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(REPLACING_CONF, None)
+    spark.conf.set(REPLACING_CONF, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(REPLACING_CONF)
+        else:
+            spark.conf.set(REPLACING_CONF, before)
 
-    return content.map(pick)
 
-
-def file_encodings(spark: SparkSession, path: str, file_glob: str = "*.csv") -> list[tuple[str, str | None]]:
-    """(file path, Python codec or None) of every matching file."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", file_glob).option(
-        "recursiveFileLookup", "true"
-    ).load(path)
-    found = files.select("path", _first_encoding(F.col("content")).alias("codec")).collect()
-    return sorted((r["path"], r["codec"]) for r in found)
+def file_encodings(spark: SparkSession, path: str, file_glob: str = "*.csv") -> list[tuple[str, str | None, bytes]]:
+    """(file path, charset or None, bytes of the header line) of every matching
+    file that isn't empty."""
+    text = spark.read.option("pathGlobFilter", file_glob).option("recursiveFileLookup", "true").text(path)
+    # The rows of a file's first part are numbered in the order of its lines.
+    first = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    lines = text.select("value", F.col("value").cast("binary").alias("line"), F.col("_metadata.file_path").alias("path"), first.alias("first"))
+    with _replacing(spark):
+        decodes = [F.bool_and(F.is_valid_utf8("value"))]
+        decodes += [F.bool_and(~F.contains(F.decode("line", charset), F.lit(REPLACEMENT))) for charset in ENCODINGS[1:]]
+        charset = F.coalesce(*[F.when(ok, F.lit(name)) for ok, name in zip(decodes, ENCODINGS)])
+        files = lines.groupBy("path").agg(charset.alias("charset"), F.min_by("line", "first").alias("header"))
+        return sorted((r["path"], r["charset"], bytes(r["header"])) for r in files.collect())
 
 
 def read_csv_files(
@@ -59,28 +70,21 @@ def read_csv_files(
     file_glob: str = "*.csv",
 ) -> DataFrame:
     """All CSV files under ``path`` in their detected encodings, typed by
-    header name.  Fails naming every file no encoding decodes."""
+    header name whatever the order of a file's columns.  A quote inside a
+    quoted field is doubled; a field holds no line break.  Fails naming every
+    file that no encoding decodes."""
     found = file_encodings(spark, path, file_glob)
-    bad = [p for p, codec in found if codec is None]
+    bad = [p for p, charset, _ in found if charset is None]
     if bad:
         raise UndecodableFileError("no encoding decodes: " + ", ".join(bad))
-    java = dict(ENCODINGS)
-    parts = []
-    for codec in sorted({c for _, c in found}):
-        paths = [p for p, c in found if c == codec]
-        raw = (
-            spark.read.option("header", "true")
-            .option("encoding", java[codec])
-            .option("inferSchema", "false")
-            .option("mode", "FAILFAST")
-            .csv(paths)
-        )
+    alike = defaultdict(list)
+    for file, charset, header in found:
+        alike[charset, header].append(file)
+    out = spark.createDataFrame([], schema) if not alike else None
+    for (charset, _), files in sorted(alike.items()):
+        raw = spark.read.options(header="true", encoding=charset, escape='"', inferSchema="false", mode="FAILFAST").csv(files)
         named = trim_headers(raw)
         require_columns(named, list(required or [f.name for f in schema.fields]))
-        parts.append(cast_declared(named, schema))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
+        part = cast_declared(named, schema)
+        out = part if out is None else out.unionByName(part)
     return out
