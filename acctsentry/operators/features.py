@@ -9,15 +9,17 @@ share of all rows never lands whole in one task:
   (account, day), which has at most one row per account and calendar day;
 * channel features come from (account, channel);
 * counterparty features from (account, counterparty);
-* the share of large amounts from (account, amount), joined to the mean;
+* the share of large amounts from (account, amount), joined to the mean in
+  several parts per account;
 * the channel switch count is taken in bounded segments of the row order
-  (account, day, block of row ids) and the segments are then stitched
-  together in a second, much smaller window;
+  (account, day, block of row ids), which are stitched together by day and
+  then by account;
 * dormancy and digital flags come from (account, month) (see
   :mod:`acctsentry.operators.snapshots`).
 
-All grains shuffle pre-aggregated rows; the pieces are joined on the
-account key.
+All 32 features together read the transactions four times: core, days,
+channels and flags are rolled up from one aggregate by account, day and
+channel, and switches, counterparties and amounts have one each.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from pyspark.sql.window import Window
 
 from acctsentry import schema as S
 from acctsentry.functions.numeric import cents, cents_mean, ratio_half_even, rint_round, safe_div
-from acctsentry.operators.snapshots import account_flag_weights, row_flag_weights
+from acctsentry.operators.snapshots import account_flag_weights, account_flags_by_month, extract_month
 
 # Night hours and channels treated as high risk by default.
 NIGHT_HOURS = (0, 1, 2, 3, 4, 5)
@@ -40,6 +42,9 @@ RISK_WEIGHTS = (0.3, 0.3, 0.2, 0.2)
 DIGITAL_RATIO_CUT = 0.8
 # Rows of one account and day are ordered in blocks of this many row ids.
 SEGMENT_ROW_IDS = 1 << 16
+# An account's amounts are compared with its mean in this many parts, a power
+# of two.
+AMOUNT_PARTS = 16
 
 ACCT = S.ACCT
 
@@ -134,6 +139,27 @@ def device_reuse(rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- day grain
 
 
+def _day_columns() -> list[Column]:
+    """Gap and daily features from an account's counts and sums over days."""
+    n = F.col("n")
+    gaps = n - F.lit(1)
+    s1 = F.col("dd_sum") * F.lit(24)
+    s2 = F.col("dd_sq") * F.lit(576)
+    # Exact for any number of rows: a product of longs could overflow.
+    numerator = gaps.cast("decimal(13,0)") * s2.cast("decimal(24,0)") - s1.cast("decimal(18,0)") * s1.cast("decimal(18,0)")
+    var = F.when(n >= 3, numerator.cast("double") / (gaps.cast("double") * (n - F.lit(2)).cast("double")))
+    min_gap = F.when(n < 2, F.lit(None)).when(F.col("c_max") >= 2, F.lit(0.0)).otherwise(
+        (F.col("dd_min") * F.lit(24)).cast("double")
+    )
+    return [
+        F.when(n >= 2, ratio_half_even(s1, gaps, 2)).alias("avg_tx_interval_hours"),
+        rint_round(F.sqrt(var), 2).alias("std_tx_interval_hours"),
+        rint_round(min_gap, 2).alias("min_tx_interval_hours"),
+        ratio_half_even(n, F.col("n_days"), 2).alias("avg_daily_tx_count"),
+        rint_round(F.col("c_std"), 2).alias("std_daily_tx_count"),
+    ]
+
+
 def day_profile(rows: DataFrame) -> DataFrame:
     """Daily counts and consecutive-transaction gaps per account.
 
@@ -155,24 +181,7 @@ def day_profile(rows: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.col("dd") * F.col("dd")), F.lit(0)).alias("dd_sq"),
         F.min("dd").alias("dd_min"),
     )
-    n = F.col("n")
-    gaps = n - F.lit(1)
-    s1 = F.col("dd_sum") * F.lit(24)
-    s2 = F.col("dd_sq") * F.lit(576)
-    # Exact for any number of rows: a product of longs could overflow.
-    numerator = gaps.cast("decimal(13,0)") * s2.cast("decimal(24,0)") - s1.cast("decimal(18,0)") * s1.cast("decimal(18,0)")
-    var = F.when(n >= 3, numerator.cast("double") / (gaps.cast("double") * (n - F.lit(2)).cast("double")))
-    min_gap = F.when(n < 2, F.lit(None)).when(F.col("c_max") >= 2, F.lit(0.0)).otherwise(
-        (F.col("dd_min") * F.lit(24)).cast("double")
-    )
-    return agg.select(
-        ACCT,
-        F.when(n >= 2, ratio_half_even(s1, gaps, 2)).alias("avg_tx_interval_hours"),
-        rint_round(F.sqrt(var), 2).alias("std_tx_interval_hours"),
-        rint_round(min_gap, 2).alias("min_tx_interval_hours"),
-        ratio_half_even(n, F.col("n_days"), 2).alias("avg_daily_tx_count"),
-        rint_round(F.col("c_std"), 2).alias("std_daily_tx_count"),
-    )
+    return agg.select(ACCT, *_day_columns())
 
 
 def tx_intervals(rows: DataFrame) -> DataFrame:
@@ -233,49 +242,38 @@ def main_channel(rows: DataFrame) -> DataFrame:
     return channel_profile(rows).select(ACCT, "main_channel")
 
 
+def _stitch(parts: DataFrame, within: list[str], order: str) -> DataFrame:
+    """Joins consecutive parts of the row order, each with its number of rows
+    ``n``, the ``switches`` inside it, and its first and last channel."""
+    w = Window.partitionBy(*within).orderBy(order)
+    changed = F.coalesce(F.lag("last_channel").over(w) != F.col("first_channel"), F.lit(True)).cast("long")
+    at_start = F.when(F.row_number().over(w) == 1, F.lit(0)).otherwise(changed)
+    return parts.withColumn("switches", F.col("switches") + at_start).groupBy(*within).agg(
+        F.sum("n").alias("n"),
+        F.sum("switches").alias("switches"),
+        F.min_by("first_channel", order).alias("first_channel"),
+        F.max_by("last_channel", order).alias("last_channel"),
+    )
+
+
 def channel_switch_ratio(rows: DataFrame, segment_row_ids: int = SEGMENT_ROW_IDS) -> DataFrame:
     """Share of rows whose channel differs from the previous row's.
 
     Rows are ordered by (tx_date, row_id).  The first row, a changed channel
     and any pair with a null count as switches.  The order is cut into
     segments (account, day, block of row ids), each a contiguous run of the
-    order with a bounded number of rows; switches inside a segment come from
-    a window over the segment, and the boundary between consecutive
-    segments is checked on one row per segment.
+    order with a bounded number of rows.  Segments are stitched together by
+    day, and days by account, so no window holds more than a segment's rows,
+    a day's segments or an account's active days.
     """
-    seg = F.floor(F.col(S.ROW_ID) / F.lit(segment_row_ids)).cast("long")
-    base = rows.select(ACCT, "tx_date", S.ROW_ID, "channel_code", seg.alias("seg"))
-    w_in = Window.partitionBy(ACCT, "tx_date", "seg").orderBy(S.ROW_ID)
-    prev = F.lag("channel_code").over(w_in)
-    first_in_seg = F.row_number().over(w_in) == 1
-    inner = base.select(
-        ACCT,
-        "tx_date",
-        "seg",
-        S.ROW_ID,
-        "channel_code",
-        F.when(first_in_seg, F.lit(0))
-        .when(prev.isNull() | F.col("channel_code").isNull() | (prev != F.col("channel_code")), F.lit(1))
-        .otherwise(F.lit(0))
-        .alias("sw"),
-    )
-    segments = inner.groupBy(ACCT, "tx_date", "seg").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("sw").alias("sw"),
-        F.min_by("channel_code", S.ROW_ID).alias("first_ch"),
-        F.max_by("channel_code", S.ROW_ID).alias("last_ch"),
-    )
-    w_seg = Window.partitionBy(ACCT).orderBy("tx_date", "seg")
-    prev_last = F.lag("last_ch").over(w_seg)
-    first_seg = F.row_number().over(w_seg) == 1
-    boundary = (
-        F.when(first_seg, F.lit(1))
-        .when(prev_last.isNull() | F.col("first_ch").isNull() | (prev_last != F.col("first_ch")), F.lit(1))
-        .otherwise(F.lit(0))
-    )
-    stitched = segments.select(ACCT, "n", (F.col("sw") + boundary).alias("switches"))
-    agg = stitched.groupBy(ACCT).agg(F.sum("n").alias("n"), F.sum("switches").alias("switches"))
-    return agg.select(ACCT, safe_div(F.col("switches"), F.col("n")).alias("channel_change_ratio"))
+    segment = F.floor(F.col(S.ROW_ID) / F.lit(segment_row_ids)).cast("long")
+    parts = rows.select(
+        ACCT, "tx_date", segment.alias("segment"), S.ROW_ID, F.lit(1).alias("n"), F.lit(0).cast("long").alias("switches"),
+        F.col("channel_code").alias("first_channel"), F.col("channel_code").alias("last_channel"),
+    )
+    parts = _stitch(parts, [ACCT, "tx_date", "segment"], S.ROW_ID)
+    days = _stitch(parts, [ACCT, "tx_date"], "segment")
+    return _stitch(days, [ACCT], "tx_date").select(ACCT, safe_div(F.col("switches") + 1, F.col("n")).alias("channel_change_ratio"))
 
 
 # ------------------------------------------------------- counterparty grain
@@ -361,13 +359,18 @@ def approx_counterparty_counts(rows: DataFrame, relative_sd: float = 0.02) -> Da
 # ------------------------------------------------------------ amount grain
 
 
-def _large_counts(rows: DataFrame, core: DataFrame) -> DataFrame:
+def _large_counts(rows: DataFrame) -> DataFrame:
+    """``large_n``: an account's rows with an amount above twice its rounded
+    mean.  Mean and comparison share one aggregate by amount; the comparison
+    is dealt in ``AMOUNT_PARTS`` parts per account, so that a busy account's
+    amounts spread over several tasks."""
     amounts = (
         rows.where(F.col("tx_amt").isNotNull()).groupBy(ACCT, "tx_amt").agg(F.count(F.lit(1)).alias("c"))
     )
-    means = core.select(ACCT, cents_mean(F.col("amt_cents"), F.col("amt_n")).alias("m"))
-    joined = amounts.join(means, ACCT, "inner")
-    return joined.groupBy(ACCT).agg(
+    means = amounts.groupBy(ACCT).agg(cents_mean(F.sum(cents(F.col("tx_amt")) * F.col("c")), F.sum("c")).alias("m"))
+    means = means.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(AMOUNT_PARTS - 1))))
+    dealt = amounts.withColumn("part", F.hash("tx_amt").bitwiseAND(F.lit(AMOUNT_PARTS - 1)))
+    return dealt.join(means, [ACCT, "part"]).groupBy(ACCT).agg(
         F.sum(F.when(F.col("tx_amt") > F.col("m") * F.lit(2.0), F.col("c")).otherwise(F.lit(0))).alias("large_n")
     )
 
@@ -375,9 +378,7 @@ def _large_counts(rows: DataFrame, core: DataFrame) -> DataFrame:
 def large_tx_ratio(rows: DataFrame) -> DataFrame:
     """Share of rows with an amount above twice the account's mean rounded
     to cents; null amounts count in the denominator only; 0 without a mean."""
-    core = account_core(rows)
-    large = _large_counts(rows, core)
-    return core.join(large, ACCT, "left").select(
+    return _accounts(rows).join(_large_counts(rows), ACCT, "left").select(
         ACCT, F.coalesce(safe_div(F.col("large_n"), F.col("n_rows")), F.lit(0.0)).alias("large_tx_ratio")
     )
 
@@ -461,21 +462,85 @@ def risk_score(txn: DataFrame, acct_list: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- assembly
 
 
-def _assemble(rows: DataFrame, weights: DataFrame, night_hours, risky_channels, segment_row_ids) -> DataFrame:
-    core = account_core(rows, night_hours)
-    days = day_profile(rows)
-    channels = channel_profile(rows, risky_channels)
-    switches = channel_switch_ratio(rows, segment_row_ids)
-    cps = counterparty_profile(rows)
-    large = _large_counts(rows, core)
-    markers = markers_from_weights(weights)
+def _daily_totals(rows: DataFrame, night_hours: Iterable[int], flags: Iterable[str] = ()) -> DataFrame:
+    """Everything that sums up by account, day and channel, in one pass."""
+    amt, bal, ip, uuid = (F.col(c) for c in ("tx_amt", "pb_bal", "same_number_ip", "same_number_uuid"))
+    return rows.groupBy(ACCT, "tx_date", "channel_code", *flags).agg(
+        F.count(F.lit(1)).alias("c"),
+        F.sum(cents(amt)).alias("amt_cents"),
+        F.count(amt).alias("amt_n"),
+        F.avg(amt).alias("amt_mean"),
+        F.var_pop(amt).alias("amt_var"),
+        F.max(amt).alias("amt_max"),
+        F.min(amt).alias("amt_min"),
+        F.sum(cents(bal)).alias("bal_cents"),
+        F.count(bal).alias("bal_n"),
+        F.min(bal).alias("bal_min"),
+        F.count_if(F.col("tx_time").isin(_hours(night_hours))).alias("night_n"),
+        F.sum(ip).alias("ip_sum"),
+        F.max(ip).alias("ip_max"),
+        F.max((ip == 1).cast("int")).alias("ip_any"),
+        F.sum(uuid).alias("uuid_sum"),
+        F.max(uuid).alias("uuid_max"),
+        F.max((uuid == 1).cast("int")).alias("uuid_any"),
+    )
+
+
+def _account_totals(totals: DataFrame, risky_channels: Iterable[str]) -> DataFrame:
+    """Core, day, channel and flag features of each account from its rows by
+    day and channel (with the flags ``cancel_no_contact`` and ``is_digital``).
+    All windows share one shuffle by account; an account has at most as many
+    rows as it has channels on its active days."""
+    account, day = Window.partitionBy(ACCT), Window.partitionBy(ACCT, "tx_date")
+    since = F.col("tx_date") - F.lag("tx_date").over(account.orderBy("tx_date", "channel_code"))
+    marked = totals.withColumns({
+        "mean": safe_div(F.sum(F.col("amt_mean") * F.col("amt_n")).over(account), F.sum("amt_n").over(account)),
+        "day_c": F.sum("c").over(day),
+        "channel_c": F.sum("c").over(Window.partitionBy(ACCT, "channel_code")),
+        "since": since,
+    })
+    new_day = F.col("since").isNull() | (F.col("since") > 0)
+    gap = F.when(F.col("since") > 0, F.col("since"))
+    channel, digital = F.col("channel_code"), F.col("is_digital")
+    # Squared distances from the account's mean: within the row's transactions, and of their mean.
+    squares = F.col("amt_n") * (F.col("amt_var") + F.pow(F.col("amt_mean") - F.col("mean"), F.lit(2)))
+    agg = marked.groupBy(ACCT).agg(
+        F.sum("c").alias("n"),
+        *[F.sum(c).alias(c) for c in ("amt_cents", "amt_n", "bal_cents", "bal_n", "night_n", "ip_sum", "uuid_sum")],
+        *[F.max(c).alias(c) for c in ("amt_max", "ip_max", "ip_any", "uuid_max", "uuid_any")],
+        *[F.min(c).alias(c) for c in ("amt_min", "bal_min")],
+        F.sum(squares).alias("squares"),
+        F.count_if(new_day).alias("n_days"),
+        F.max("day_c").alias("c_max"),
+        F.stddev_samp(F.when(new_day, F.col("day_c"))).alias("c_std"),
+        F.coalesce(F.sum(gap), F.lit(0)).alias("dd_sum"),
+        F.coalesce(F.sum(gap * gap), F.lit(0)).alias("dd_sq"),
+        F.min(gap).alias("dd_min"),
+        F.sum(F.when(channel.cast("string").isin([str(c) for c in risky_channels]), F.col("c")).otherwise(0)).alias("risky"),
+        F.count_distinct(channel).alias("channel_diversity"),
+        F.max(F.when(channel.isNotNull(), F.struct(F.col("channel_c").alias("c"), (-channel).alias("neg")))).alias("top"),
+        F.max("cancel_no_contact").alias("has_cancel_no_contact"),
+        F.sum(digital.cast("long") * F.col("c")).alias("dig_sum"),
+        F.sum(F.when(digital.isNotNull(), F.col("c"))).alias("dig_n"),
+    )
+    return agg.select(
+        "*",
+        *_day_columns(),
+        F.col("n").alias("n_rows"),
+        F.when(F.col("amt_n") > 1, F.sqrt(F.try_divide(F.col("squares"), F.col("amt_n") - 1))).alias("amt_std"),
+        safe_div(F.col("risky"), F.col("n")).alias("high_risk_channel_ratio"),
+        F.col("risky").alias("high_risk_channel_count"),
+        (-F.col("top.neg")).alias("main_channel"),
+        safe_div(F.col("dig_sum"), F.col("dig_n")).alias("digital_service_ratio"),
+    )
+
+
+def _assemble(rows: DataFrame, totals: DataFrame, risky_channels, segment_row_ids) -> DataFrame:
     joined = (
-        core.join(days, ACCT, "left")
-        .join(channels, ACCT, "left")
-        .join(switches, ACCT, "left")
-        .join(cps, ACCT, "left")
-        .join(large, ACCT, "left")
-        .join(markers, ACCT, "left")
+        _account_totals(totals, risky_channels)
+        .join(channel_switch_ratio(rows, segment_row_ids), ACCT, "left")
+        .join(counterparty_profile(rows), ACCT, "left")
+        .join(_large_counts(rows), ACCT, "left")
     )
     total = (F.coalesce(F.col("amt_cents"), F.lit(0)).cast("double") / F.lit(100.0))
     avg_bal = cents_mean(F.col("bal_cents"), F.col("bal_n"))
@@ -536,7 +601,10 @@ def account_features(
     Each transaction takes the dormancy and digital flags of its month's
     account snapshot.
     """
-    return _assemble(txn, account_flag_weights(txn, acct_list), night_hours, risky_channels, segment_row_ids)
+    totals = _daily_totals(txn, night_hours).join(account_flags_by_month(acct_list), ACCT, "left")
+    flags = F.try_element_at("flags", extract_month())
+    totals = totals.withColumns({c: flags[c] for c in ("cancel_no_contact", "is_digital")}).drop("flags")
+    return _assemble(txn, totals, risky_channels, segment_row_ids)
 
 
 def account_features_prepared(
@@ -546,7 +614,8 @@ def account_features_prepared(
     segment_row_ids: int = SEGMENT_ROW_IDS,
 ) -> DataFrame:
     """The 32 features from a prepared table whose rows carry their flags."""
-    return _assemble(prepared, row_flag_weights(prepared), night_hours, risky_channels, segment_row_ids)
+    totals = _daily_totals(prepared, night_hours, ["cancel_no_contact", "is_digital"])
+    return _assemble(prepared, totals, risky_channels, segment_row_ids)
 
 
 def expand_features(txn: DataFrame, features: DataFrame) -> DataFrame:

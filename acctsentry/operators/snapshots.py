@@ -46,9 +46,12 @@ def account_flag_weights(txn: DataFrame, acct_list: DataFrame) -> DataFrame:
     return per_month.join(snap, [S.ACCT, "snap_ym"], "left").select(S.ACCT, "cancel_no_contact", "is_digital", "n")
 
 
-def row_flag_weights(rows: DataFrame) -> DataFrame:
-    """Flag weights from a prepared table whose rows already carry flags."""
-    return rows.groupBy(S.ACCT, "cancel_no_contact", "is_digital").agg(F.count(F.lit(1)).alias("n"))
+def account_flags_by_month(acct_list: DataFrame) -> DataFrame:
+    """One row per account with ``flags``: its dormancy and digital flags under
+    each snapshot month."""
+    flags = F.struct("cancel_no_contact", "is_digital")
+    months = F.map_from_entries(F.collect_list(F.struct("snap_ym", flags)))
+    return account_snapshot(acct_list).groupBy(S.ACCT).agg(months.alias("flags"))
 
 
 def customer_snapshot_cleanse(cust_profile: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from acctsentry.operators import features as FT
 from acctsentry.operators import features_sql as FS
+from acctsentry.operators import snapshots as SN
 from acctsentry.plans import feature_reports as FR
 from tests.compare import assert_same
 
@@ -85,3 +86,21 @@ def test_feature_plan_stays_in_the_jvm(spark, table_dir):
     assert "Scan parquet" in plan
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "emp_no" not in plan and "mb_check" not in plan
+
+
+def test_features_read_the_transactions_four_times(spark, table_dir):
+    features = FR.account_features(spark, table_dir)
+    features.collect()
+    final = features._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    scans = [line for line in final.splitlines() if "FileScan" in line and "txn_detail" in line]
+    assert len(scans) == 4
+
+
+def test_prepared_rows_give_the_same_features(spark, table_dir):
+    """Rows that carry their month's flags give what the snapshots give."""
+    txn = spark.read.parquet(f"{table_dir}/txn_detail.parquet")
+    accounts = spark.read.parquet(f"{table_dir}/acct_list.parquet")
+    customers = spark.read.parquet(f"{table_dir}/cust_profile.parquet")
+    prepared = SN.assemble_transactions(txn, accounts, customers)
+    want = FT.account_features(txn, accounts).orderBy("acct_nbr").collect()
+    assert FT.account_features_prepared(prepared).orderBy("acct_nbr").collect() == want
