@@ -74,12 +74,12 @@ def predicted_accounts(scores: DataFrame, threshold: float, prob: str = "fraud_p
 def flag_roster(roster: DataFrame, scores: DataFrame, threshold: float, prob: str = "fraud_prob") -> DataFrame:
     """The roster with ``y`` = 'Y' for high-risk accounts, else ''.
 
-    Every roster row is kept, repeats included; keys match exactly, so a
-    trailing space never matches.
+    Every roster row is kept, repeats and other columns included; keys match
+    exactly, so a trailing space never matches.
     """
     high = predicted_accounts(scores, threshold, prob).withColumn("_hit", F.lit(True))
     return roster.join(high, ACCT, "left").select(
-        ACCT, F.when(F.col("_hit"), F.lit("Y")).otherwise(F.lit("")).alias("y")
+        *[c for c in roster.columns if c != "y"], F.when(F.col("_hit"), F.lit("Y")).otherwise(F.lit("")).alias("y")
     )
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +23,13 @@ from acctsentry import schema as S
 from acctsentry.operators import drift as DR
 from acctsentry.operators import evaluation as EV
 from acctsentry.operators import features as FT
+from acctsentry.operators import ingest as IN
 from acctsentry.operators import model as M
 from acctsentry.operators import ranking as RK
 from acctsentry.plans.feature_reports import december_rows, january_rows, training_rows
 from acctsentry.session import checkpoint_base, ensure_checkpoint_dir, output_dir
 from acctsentry.sources import sinks
+from acctsentry.sources.csv_files import csv_parts
 from acctsentry.sources.tables import Tables
 
 ACCT = S.ACCT
@@ -43,13 +46,10 @@ def model_home(spark: SparkSession, tables_dir: str) -> str:
     return f"{checkpoint_base(spark)}/fraud_model/{key}"
 
 
-def december_training(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training rows (features, label, row_weight) with split and weight."""
+def december_rows_to_learn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """December accounts with their features, label and transaction count."""
     t = _t(spark, tables_dir)
-    rows = training_rows(t.txn_detail, t.acct_list, t.alert_list)
-    rows = rows.checkpoint()
-    split = M.stratified_split(rows.select(ACCT, LABEL))
-    return M.with_weights(rows.join(split.drop(LABEL), ACCT, "inner"))
+    return training_rows(t.txn_detail, t.acct_list, t.alert_list)
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,11 +60,16 @@ def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 class TrainedModel:
-    """A fitted classifier with its training rows, scores and threshold."""
+    """A fitted classifier with its training rows, scores and threshold.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        ensure_checkpoint_dir(spark)
-        self.rows = december_training(spark, tables_dir)
+    ``accounts`` has one row per account: features, label and ``row_weight``.
+    """
+
+    def __init__(self, accounts: DataFrame):
+        ensure_checkpoint_dir(accounts.sparkSession)
+        accounts = accounts.checkpoint()
+        split = M.stratified_split(accounts.select(ACCT, LABEL))
+        self.rows = M.with_weights(accounts.join(split.drop(LABEL), ACCT, "inner"))
         self.model = M.fit_classifier(self.rows)
         self.scores = M.score_accounts(self.model, self.rows, [ACCT, "split", LABEL]).checkpoint()
         validation = self.scores.where(F.col("split") == "validation")
@@ -100,14 +105,14 @@ def saved_run(spark: SparkSession, tables_dir: str) -> str:
     """The latest saved run, training and saving one if there is none."""
     path = latest_run(spark, tables_dir)
     if path is None:
-        path = TrainedModel(spark, tables_dir).save(spark, model_home(spark, tables_dir))
+        path = TrainedModel(december_rows_to_learn(spark, tables_dir)).save(spark, model_home(spark, tables_dir))
     return path
 
 
 def train_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every December account with its split and fitted fraud probability;
     the fitted model is saved as a run."""
-    trained = TrainedModel(spark, tables_dir)
+    trained = TrainedModel(december_rows_to_learn(spark, tables_dir))
     trained.save(spark, model_home(spark, tables_dir))
     return trained.scores.select(ACCT, "split", F.col(LABEL).cast("int").alias(LABEL), F.col("p").alias("fraud_prob"))
 
@@ -139,7 +144,7 @@ def train_fraud_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     The run also records the strongest feature correlations with the label
     and the model's importances next to the model.
     """
-    trained = TrainedModel(spark, tables_dir)
+    trained = TrainedModel(december_rows_to_learn(spark, tables_dir))
     path = trained.save(spark, model_home(spark, tables_dir))
     M.label_correlation(trained.rows).write.mode("errorifexists").parquet(f"{path}/label_correlation")
     M.feature_importance(trained.model).write.mode("errorifexists").parquet(f"{path}/feature_importance")
@@ -237,7 +242,7 @@ def fill_answer_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit, save, restore in a fresh session and score January twice."""
-    trained = TrainedModel(spark, tables_dir)
+    trained = TrainedModel(december_rows_to_learn(spark, tables_dir))
     path = trained.save(spark, model_home(spark, tables_dir))
     features = january_features(spark, tables_dir)
     before = M.score_accounts(trained.model, features).withColumnRenamed("p", "prob_before")
@@ -249,6 +254,69 @@ def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def out_of_time_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: how well a model that knows only the accounts reported by the
+    end of December finds, among January's other accounts, those reported later.
+
+    Without a known account to learn from every score is 0 and the threshold
+    keeps its default."""
+    t = _t(spark, tables_dir)
+    reports = t.alert_list.groupBy(ACCT).agg(F.min("data_dt").alias("day"))
+    known, later = reports.where(F.col("day") <= S.DECEMBER_LAST_DAY), reports.where(F.col("day") > S.DECEMBER_LAST_DAY)
+    accounts = training_rows(t.txn_detail, t.acct_list, known).checkpoint()
+    learnt = M.stratified_split(accounts.select(ACCT, LABEL)).where((F.col("split") == "train") & (F.col(LABEL) == 1))
+    others = january_features(spark, tables_dir).join(known, ACCT, "left_anti")
+    if learnt.isEmpty():
+        scores, threshold = others.select(ACCT, F.lit(0.0).alias("fraud_prob")), M.DEFAULT_THRESHOLD
+    else:
+        trained = TrainedModel(accounts)
+        threshold = trained.threshold
+        scores = RK.account_risk(M.score_accounts(trained.model, others), threshold).select(ACCT, "fraud_prob")
+    scores = scores.checkpoint()
+    confusion = EV.account_confusion(scores, later, threshold).checkpoint()
+    area = EV.roc_auc(EV.label_accounts(scores, later)).select("auc")
+    return EV.join_one_row(EV.join_one_row(confusion, EV.account_metrics(confusion)), area).select(
+        F.lit(float(threshold)).alias("threshold"),
+        F.col("total_accounts").alias("scored_accounts"),
+        F.col("actual_fraud_accounts").alias("newly_reported"),
+        *[F.col(f"{kind}s").alias(short) for kind, short in
+          (("true_positive", "tp"), ("false_positive", "fp"), ("false_negative", "fn"), ("true_negative", "tn"))],
+        "precision", "recall", F.col("f1_score").alias("f1"), "auc",
+    )
+
+
+def prepared_accounts(rows: DataFrame) -> DataFrame:
+    """Training rows from a prepared table, whatever months it covers: an
+    account's label is the highest of its rows."""
+    labels = rows.groupBy(ACCT).agg(F.max(LABEL).alias(LABEL), F.count(F.lit(1)).alias("row_weight"))
+    return FT.account_features_prepared(rows).join(labels, ACCT)
+
+
+def train_and_score_files(spark: SparkSession, training: str, scoring: str, roster: DataFrame) -> DataFrame:
+    """Trains on the prepared CSV files under ``training``, scores the accounts
+    of those under ``scoring`` and returns ``acct_nbr, fraud_prob, threshold, y``.
+
+    Every row of a file counts, whatever its date.  The model with its threshold
+    and settings, the account scores and the answer file (``roster`` with its
+    columns and ``y``) are written to the output location.  Fails before any
+    work with the names of all columns that the files lack.
+    """
+    learn = [IN.conform_schema(part) for part in csv_parts(spark, training)]
+    score = [IN.conform_schema(part, training=False) for part in csv_parts(spark, scoring)]
+    if not learn or not score:
+        raise FileNotFoundError(f"no CSV files under {training if not learn else scoring}")
+    trained = TrainedModel(prepared_accounts(reduce(DataFrame.unionByName, learn)))
+    base = output_dir(spark, "prepared_files")
+    M.save_model(trained.model, f"{base}/run", trained.threshold)
+    features = FT.account_features_prepared(reduce(DataFrame.unionByName, score))
+    risk = RK.account_risk(M.score_accounts(trained.model, features), trained.threshold).checkpoint()
+    out = risk.select(ACCT, "fraud_prob", F.lit(float(trained.threshold)).alias("threshold"), RK.risk_flag(F.col("fraud_prob"), trained.threshold).alias("y"))
+    sinks.write_csv(out.withColumn("fraud_prob", sinks.decimal_text("fraud_prob")), f"{base}/scores",
+                    order=[F.col("fraud_prob").cast("double").desc(), F.col(ACCT).asc()])
+    sinks.write_csv(RK.flag_roster(roster, risk, trained.threshold), f"{base}/answer")
+    return out
+
+
 def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count and share of December transactions per fraud label."""
     t = _t(spark, tables_dir)
@@ -278,7 +346,7 @@ def monthly_fraud_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     and write the risk ranking, fill and write the answer file and the risk
     listing, and evaluate the January high-risk accounts against the watch
     list (written as one JSON record).  Returns one summary row."""
-    trained = TrainedModel(spark, tables_dir)
+    trained = TrainedModel(december_rows_to_learn(spark, tables_dir))
     run = trained.save(spark, model_home(spark, tables_dir))
     held_out = holdout_metrics(trained.split_scores("test"), trained.threshold)
     scores, threshold = january_scores(spark, tables_dir, run)

@@ -62,17 +62,10 @@ def file_encodings(spark: SparkSession, path: str, file_glob: str = "*.csv") ->
         return sorted((r["path"], r["charset"], bytes(r["header"])) for r in files.collect())
 
 
-def read_csv_files(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    required: Sequence[str] | None = None,
-    file_glob: str = "*.csv",
-) -> DataFrame:
-    """All CSV files under ``path`` in their detected encodings, typed by
-    header name whatever the order of a file's columns.  A quote inside a
-    quoted field is doubled; a field holds no line break.  Fails naming every
-    file that no encoding decodes."""
+def csv_parts(spark: SparkSession, path: str, file_glob: str = "*.csv") -> list[DataFrame]:
+    """The CSV files under ``path`` as text columns with trimmed names, one table
+    for each encoding and header line.  A quote inside a quoted field is doubled;
+    a field holds no line break.  Fails naming every file that no encoding decodes."""
     found = file_encodings(spark, path, file_glob)
     bad = [p for p, charset, _ in found if charset is None]
     if bad:
@@ -80,11 +73,22 @@ def read_csv_files(
     alike = defaultdict(list)
     for file, charset, header in found:
         alike[charset, header].append(file)
-    out = spark.createDataFrame([], schema) if not alike else None
-    for (charset, _), files in sorted(alike.items()):
-        raw = spark.read.options(header="true", encoding=charset, escape='"', inferSchema="false", mode="FAILFAST").csv(files)
-        named = trim_headers(raw)
-        require_columns(named, list(required or [f.name for f in schema.fields]))
-        part = cast_declared(named, schema)
-        out = part if out is None else out.unionByName(part)
-    return out
+    options = {"header": "true", "escape": '"', "inferSchema": "false", "mode": "FAILFAST"}
+    return [trim_headers(spark.read.options(encoding=charset, **options).csv(files)) for (charset, _), files in sorted(alike.items())]
+
+
+def read_csv_files(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    required: Sequence[str] | None = None,
+    file_glob: str = "*.csv",
+) -> DataFrame:
+    """All CSV files under ``path`` in their detected encodings, typed by header
+    name whatever the order of a file's columns (see :func:`csv_parts`)."""
+    out = None
+    for part in csv_parts(spark, path, file_glob):
+        require_columns(part, list(required or [f.name for f in schema.fields]))
+        typed = cast_declared(part, schema)
+        out = typed if out is None else out.unionByName(typed)
+    return spark.createDataFrame([], schema) if out is None else out
