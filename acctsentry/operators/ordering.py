@@ -64,13 +64,15 @@ def running_totals(
     df: DataFrame,
     order: Order,
     sums: dict[str, Column],
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
     n: int | None = None,
 ) -> DataFrame:
     """Add running sums (current row included) of ``sums`` in ``order``.
 
-    ``n`` is the row count if already known; otherwise it is counted.
+    ``n`` is the row count if already known; otherwise it is counted.  A range
+    holds about ``rows_per_bucket`` rows, ``ROWS_PER_BUCKET`` by default.
     """
+    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
     if n is None:
         n = df.count()
     bucketed = df.withColumn("_bucket", _bucket_expr(df, order, n, rows_per_bucket))
@@ -93,7 +95,7 @@ def running_totals(
 
 
 def add_positions(
-    df: DataFrame, order: Order, name: str = "pos", rows_per_bucket: int = ROWS_PER_BUCKET, n: int | None = None
+    df: DataFrame, order: Order, name: str = "pos", rows_per_bucket: int | None = None, n: int | None = None
 ) -> DataFrame:
     """Add the 1-based position of each row in ``order`` (a long)."""
     out = running_totals(df, order, {name: F.lit(1).cast("long")}, rows_per_bucket, n)

@@ -162,8 +162,9 @@ def account_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_parquet(rows, job_dir(spark, "account_training_rows"))
 
 
-def merge_account_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert each snapshot month, oldest first, into a written account master.
+def merge_account_snapshots(spark: SparkSession, tables_dir: str, master: DataFrame | None = None) -> DataFrame:
+    """Upsert each snapshot month, oldest first, into a written account master,
+    starting from ``master`` if one is given.
 
     Every month is merged into the master written by the previous step and
     the result written as a new version, so a failed step can be re-run from
@@ -172,10 +173,9 @@ def merge_account_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     acct = _t(spark, tables_dir).acct_list
     months = sorted(r["snap_ym"] for r in acct.select("snap_ym").distinct().collect())
     base = job_dir(spark, "account_master")
-    master = None
     for i, month in enumerate(months):
         merged = SN.merge_account_snapshots(master, acct.where(F.col("snap_ym") == F.lit(month)))
         master = write_parquet(merged, f"{base}/v{i:04d}")
     if master is None:
         master = spark.createDataFrame([], SN.master_schema())
-    return SN.flag_latest(master, months[-1] if months else None)
+    return SN.flag_latest(master, master.agg(F.max("last_snap_ym")).first()[0])

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -52,6 +53,9 @@ def transaction_stream(
     )
 
 
+# Batches after which the log holds the counts of all accounts anew.
+FULL_EVERY = 50
+
 MONTH_COUNTS = [
     "total_rows",
     "total_ip_reuse",
@@ -119,14 +123,21 @@ def start_risk_indicators(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    full_every: int = FULL_EVERY,
 ) -> StreamingQuery:
     """Start the indicator stream; each micro-batch appends its updated
-    (account, month) counts, tagged with the batch id, to the log table at
-    ``table_path``."""
+    (account, month) counts, under its batch id, to the log below
+    ``table_path``.  Every ``full_every`` batches the counts of all accounts are
+    written as well, so readers never need more than that many batches."""
     counts = month_counts(transaction_stream(spark, source_dir, file_glob, max_files_per_trigger))
 
+    def append(rows: DataFrame, batch_id: int, name: str) -> None:
+        rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch_id").parquet(f"{table_path}/{name}")
+
     def append_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(table_path)
+        append(batch, batch_id, "updates")
+        if (batch_id + 1) % full_every == 0:
+            append(latest_counts(batch.sparkSession, table_path), batch_id, "full")
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -138,12 +149,24 @@ def start_risk_indicators(
     return writer.start()
 
 
+def latest_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The latest logged counts of every (account, month): the last full set and
+    the batches after it.  A batch that was written twice counts once."""
+    updates = spark.read.parquet(f"{table_path}/updates")
+    try:
+        full = spark.read.parquet(f"{table_path}/full")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log = updates  # no full set yet
+    else:
+        last = full.agg(F.max("batch_id")).first()[0]
+        log = full.where(F.col("batch_id") == last).unionByName(updates.where(F.col("batch_id") > last))
+    latest = log.groupBy(S.ACCT, "snap_ym").agg(F.max_by(F.struct(*MONTH_COUNTS), F.col("batch_id")).alias("r"))
+    return latest.select(S.ACCT, "snap_ym", *[F.col("r")[c].alias(c) for c in MONTH_COUNTS])
+
+
 def current_indicators(spark: SparkSession, table_path: str, acct_list: DataFrame) -> DataFrame:
-    """The current indicators: the latest logged counts of every (account,
-    month), combined per account with the snapshot flags."""
-    log = spark.read.parquet(table_path)
-    latest = log.groupBy(S.ACCT, "snap_ym").agg(
-        F.max_by(F.struct(*MONTH_COUNTS), F.col("batch_id")).alias("r")
-    )
-    counts = latest.select(S.ACCT, "snap_ym", *[F.col("r")[c].alias(c) for c in MONTH_COUNTS])
-    return combine_months(counts, acct_list).select(*INDICATOR_COLUMNS)
+    """The current indicators: the latest counts of every (account, month),
+    combined per account with the snapshot flags."""
+    return combine_months(latest_counts(spark, table_path), acct_list).select(*INDICATOR_COLUMNS)

@@ -46,9 +46,10 @@ def test_indicator_stream_restarts_without_double_counting(spark, table_dir):
     acct = spark.read.parquet(f"{table_dir}/acct_list.parquet")
 
     def run(base):
-        return SI.start_risk_indicators(spark, f"{base}/in/*", f"{base}/out", f"{base}/chk")
+        return SI.start_risk_indicators(spark, f"{base}/in/*", f"{base}/out", f"{base}/chk", full_every=2)
 
     base = _arrive_in_parts(spark, table_dir, "txn_detail", "row_id", run)
+    assert spark.read.parquet(f"{base}/out/full").select("batch_id").distinct().count() == 2
     got = SI.current_indicators(spark, f"{base}/out", acct)
     txn = spark.read.parquet(f"{table_dir}/txn_detail.parquet")
     want = SI.indicator_aggregation(txn, acct).select(*SI.INDICATOR_COLUMNS)

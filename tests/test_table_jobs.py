@@ -9,8 +9,12 @@ import pytest
 
 from acctsentry import schema as S
 from acctsentry.operators import categories as CT
+from acctsentry.operators import evaluation_sql as ES
+from acctsentry.operators import features as FT
 from acctsentry.operators import ingest as IN
 from acctsentry.operators import ordering
+from acctsentry.plans import feature_reports as FR
+from acctsentry.plans import reply_reports as RP
 from acctsentry.plans import table_jobs as TJ
 from acctsentry.plans import table_jobs_sql as TS
 from acctsentry.sources import sinks
@@ -22,6 +26,8 @@ CASES = [
     (TJ.prepare_training_table, TS.PREPARE_TRAINING_TABLE_SQL, ["row_id"]),
     (TJ.dataset_profile, TS.DATASET_PROFILE_SQL, ["scope"]),
     (TJ.category_codes, TS.CATEGORY_CODES_SQL, ["row_id"]),
+    (FR.customer_snapshot_cleanse, TS.CUSTOMER_SNAPSHOT_CLEANSE_SQL, ["cust_id", "snap_ym"]),
+    (FR.top_risk_accounts_rules, ES.TOP_RISK_ACCOUNTS_RULES_SQL, ["pos"]),
     (TJ.stream_risk_indicators, TS.STREAM_RISK_INDICATORS_SQL, ["acct_nbr"]),
 ]
 
@@ -156,3 +162,43 @@ def test_category_codes_code_point_order(spark):
     apply = spark.createDataFrame([("B2", "x"), (None, "B10"), ("Z", None)], "branch_no string, day_of_week string")
     out = CT.apply_codes(apply, codes, CT.CODED_COLUMNS).collect()
     assert sorted((r["branch_code"], r["weekday_code"]) for r in out) == [(-1, -1), (-1, 0), (1, -1)]
+
+
+def test_ingested_rows_are_clean_or_quarantined(spark, tmp_path):
+    prepared = IN.prepare_raw_transactions(spark.createDataFrame(EDGE_ROWS, S.TXN_SCHEMA))
+    clean, quarantine = IN.write_ingested(prepared, str(tmp_path / "ingested"))
+    assert sorted(r["row_id"] for r in clean.collect()) == [1, 6, 7, 8]
+    assert clean.schema == S.TXN_SCHEMA
+    assert {r["row_id"]: r["reason"] for r in quarantine.collect()}.keys() == {2, 3, 4, 5}
+
+
+def test_account_master_keeps_latest_values(spark, table_dir):
+    rows = [tuple(r) for r in spark.read.parquet(f"{table_dir}/acct_list.parquet").select(
+        "acct_nbr", "snap_ym", "cust_id", "cancel_no_contact", "is_digital", "acct_open_dt").distinct().collect()]
+    newest, want = max(r[1] for r in rows), {}
+    for acct, month, *values in sorted(rows, key=lambda r: r[:2]):
+        first = want[acct][4] if acct in want else month
+        want[acct] = (*values, first, month, month == newest)
+    master = FR.merge_account_snapshots(spark, table_dir)
+    assert {r[0]: tuple(r)[1:] for r in master.collect()} == want
+    # Merging the same months into the finished master changes nothing.
+    again = FR.merge_account_snapshots(spark, table_dir, master.drop("in_latest"))
+    assert {r[0]: tuple(r)[1:] for r in again.collect()} == want
+
+
+def test_training_rows_join_features_labels_and_counts(spark, table_dir):
+    txn = spark.read.parquet(f"{table_dir}/txn_detail.parquet").where("tx_date <= 20088")
+    listed = {r[0] for r in spark.read.parquet(f"{table_dir}/alert_list.parquet").select("acct_nbr").collect()}
+    counts = {r[0]: r[1] for r in txn.groupBy("acct_nbr").count().collect()}
+    features = {r[0]: tuple(r) for r in FT.account_features(txn, spark.read.parquet(f"{table_dir}/acct_list.parquet")).collect()}
+    rows = FR.account_training_rows(spark, table_dir).collect()
+    assert len(rows) == len(counts)
+    for row in rows:
+        assert tuple(row)[:33] == features[row["acct_nbr"]]
+        assert (row["is_fraud"], row["row_weight"]) == (int(row["acct_nbr"] in listed), counts[row["acct_nbr"]])
+
+
+def test_written_reply_analysis_reads_back(spark, table_dir):
+    written, direct = RP.analyze_reply_table(spark, table_dir), RP.analyze_responses(spark, table_dir)
+    assert written.columns == direct.columns and written.count() == direct.count()
+    assert written.exceptAll(direct).isEmpty() and direct.exceptAll(written).isEmpty()
