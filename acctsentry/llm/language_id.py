@@ -19,13 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctsentry.llm.byte_spans import text_buffer
-from acctsentry.llm.tables import documents, text_slices
+from acctsentry.llm.tables import documents, text_slices, with_own_columns
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 BYTE_SIZE, FILTERS = 8, 24
-# The network is fitted on about this many documents of each language, and on
-# at most this many windows of each.
+# The network is fitted on about this many documents of each language by
+# default, and on at most this many windows of each document.
 DOCUMENTS_PER_LANGUAGE, WINDOWS_PER_DOCUMENT = 600, 6
 PASSES, BATCH, RATE = 6, 64, 0.01
 LEAST_STEPS = 300
@@ -128,21 +128,22 @@ def train(windows: np.ndarray, labels: list[str], seed: int = 0) -> ByteNetwork:
     return network
 
 
-def fit_language_network(labelled: DataFrame) -> ByteNetwork | None:
-    """Trains on ``text, lang``; rows without letters or language are left
-    out.  None if no row is left.
+def fit_language_network(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> ByteNetwork | None:
+    """Trains on ``doc_id, text, lang``; rows without letters or language are
+    left out.  None if no row is left.
 
-    A fixed share of each language's documents, drawn by the hash of the
-    text, is cut into windows on the executors; only these reach the driver.
+    Of each language about ``per_language`` documents, drawn by the hash of id
+    and text, are cut into windows on the executors; only these windows, at most
+    ``WINDOWS_PER_DOCUMENT`` of a document, reach the driver.
     """
-    rows = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text"))).select("lang", F.col("text").cast("string"))
+    rows = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text"))).select("doc_id", "lang", F.col("text").cast("string"))
     counts = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
     if not counts:
         return None
     drawn = F.lit(False)
     for lang, count in counts.items():
-        most = int(min(1.0, DOCUMENTS_PER_LANGUAGE / count) * 2**31)
-        drawn = drawn | ((F.col("lang") == lang) & (F.pmod(F.xxhash64("text"), F.lit(2**31)) < most))
+        most = int(min(1.0, per_language / count) * 2**31)
+        drawn = drawn | ((F.col("lang") == lang) & (F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**31)) < most))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -211,5 +212,5 @@ def keep_clear_languages(docs: DataFrame) -> DataFrame:
     network = fit_language_network(docs.where(~held_out(F.col("doc_id"))))
     if network is None:
         return docs.where(has_letter(F.col("text")))
-    found = predict_language(docs, network)
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= CLEAR_SCORE)).select(*docs.columns)
+    clear = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= CLEAR_SCORE)
+    return with_own_columns(docs, lambda docs: predict_language(docs, network).where(clear), "lang_pred", "lang_score", "_letter")

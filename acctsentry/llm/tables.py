@@ -3,7 +3,7 @@ Arrow batches by text size, and running totals without a single-task sort."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,13 @@ def stored_place(docs: DataFrame) -> Column:
     return F.shiftleft(file, 33) + docs["_metadata.row_index"]
 
 
+def with_own_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame], *added: str) -> DataFrame:
+    """The columns of ``docs`` after a ``step`` that adds the columns ``added``:
+    columns of the input with such names come out as they went in."""
+    aside = {name: f"_own_{i}_{name}" for i, name in enumerate(added) if name in docs.columns}
+    return step(docs.withColumnsRenamed(aside)).select(*[F.col(aside.get(name, name)).alias(name) for name in docs.columns])
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_TEXT_BYTES) -> Iterator[pa.RecordBatch]:
     """Record batches with at most ``size`` bytes of text each, or one row."""
     for batch in batches:

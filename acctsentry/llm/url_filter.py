@@ -79,11 +79,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     words = min(MAX_WORDS, 1 << max(0, (int(about["n"]) // KEYS_PER_WORD).bit_length()))
     shapes = shape.distinct().agg(F.collect_list(F.struct("labels", "chars")).alias("shapes"))
     filled = rules.groupBy(_word(F.col("rule"), words).alias("word")).agg(F.bit_or(_bits(F.col("rule"))).alias("bits"))
-    bloom = filled.agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("filled"))
-    bloom = bloom.select(F.transform(F.sequence(F.lit(0), F.lit(words - 1)), lambda i: F.coalesce(F.col("filled")[i], F.lit(0).cast("long"))))
+    every = rules.sparkSession.range(words).join(filled, F.col("id") == F.col("word"), "left").select("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))
+    bloom = every.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"])
 
     judged = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    addresses = judged.where("host <> ''").distinct()
+    # Addresses are short but take long to look up: all cores share them.
+    addresses = judged.where("host <> ''").distinct().repartition(rules.sparkSession.sparkContext.defaultParallelism, "host", "path")
     labels = F.split("host", r"\.")
     keys = (
         addresses.withColumns({"_labels": labels, "_shape": F.explode(shapes.scalar())})

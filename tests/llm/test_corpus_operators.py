@@ -339,3 +339,55 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark, root):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, f"{root}/odd")
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"], name
+
+
+def test_neighbour_graph_finds_what_all_pairs_find(spark):
+    """Made-up vectors in many small groups: the graph is built in rounds and
+    walked, and equal vectors are all found."""
+    draw = np.random.default_rng(2)
+    centres = draw.normal(size=(40, 16))
+    values = (centres[draw.integers(0, 40, 1500)] + 0.6 * draw.normal(size=(1500, 16))).astype(np.float32)
+    values[1000:1100] = values[1000]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<float>")
+    found = neighbour_graph.nearest_vectors(table, F.col("vec_id") % 20 == 0, k=10, group=128).collect()
+    exact = values.astype(float) @ values.astype(float).T
+    np.fill_diagonal(exact, -np.inf)
+    hits = 0
+    for query in range(0, 1500, 20):
+        best = np.lexsort((np.arange(1500), -exact[query].round(9)))[:10].tolist()
+        rows = sorted((r for r in found if r.query_id == query), key=lambda r: r["rank"])
+        assert [r["rank"] for r in rows] == list(range(1, 11)) and all(abs(r.score - exact[query, r.vec_id]) < 1e-9 for r in rows)
+        hits += len(set(best) & {r.vec_id for r in rows})
+        if 1000 <= query < 1100:
+            assert [r.vec_id for r in rows] == best
+    assert hits >= 0.9 * 75 * 10
+
+
+def test_long_rule_lists_are_built_quickly_and_exactly(spark):
+    """Made-up rules: every listed host is found among repeated addresses."""
+    rules = spark.range(60_000).selectExpr("concat('h', id, '.org/') AS rule", "'block' AS verdict")
+    pages = spark.range(0, 120_000, 400).selectExpr("id AS page_id", "concat('http://www.h', id, '.org/x') AS url")
+    judged = url_filter.judge_urls(pages.union(pages), rules).collect()
+    assert len(judged) == 600
+    assert all((r.verdict == "block") == (r.page_id < 60_000) == (r.rule == f"h{r.page_id}.org/") for r in judged)
+    assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_pipeline_runs_from_start_to_end_and_goes_on(spark, root, tmp_path, monkeypatch):
+    docs = spark.read.parquet(f"{root}/sf0.001/documents.parquet")
+    clashing = docs.withColumns({"lang_pred": F.lit("mine"), "mix_slot": F.lit("own")})
+    for column, stage in (("lang_pred", corpus_pipeline.identify_languages), ("mix_slot", corpus_pipeline.mix)):
+        rows = stage(spark, clashing, "").select(column).distinct().collect()
+        assert len(rows) == 1 and rows[0][0] in ("mine", "own")
+    packed = corpus_pipeline.run(spark, f"{root}/sf0.001", "test-run")
+    assert 0 < packed.select("doc_id").distinct().count() <= docs.count()
+    assert packed.where("length <= 1").isEmpty()
+
+    def fail(*_):
+        raise AssertionError("a finished stage ran again")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, fail) for name, _ in corpus_pipeline.STAGES])
+    assert corpus_pipeline.run(spark, f"{root}/sf0.001", "test-run").count() == packed.count()
+    monkeypatch.undo()
+    docs.limit(0).write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
