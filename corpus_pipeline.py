@@ -1,19 +1,22 @@
 """Prepares a text corpus for training, from raw documents to packed sequences.
 
-Every stage reads the table that the stage before it wrote, so a stopped run
-can go on from the last finished stage.
+Every stage reads the table that the stage before it wrote.  A run that has a
+name can go on after a stop: stages that it has finished are read back.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from acctsentry.llm.language_id import keep_clear_languages
 from acctsentry.llm.line_dedup import remove_shared_lines
 from acctsentry.llm.near_duplicates import keep_one_of_each
 from acctsentry.llm.sequence_packing import pack_in_order
 from acctsentry.llm.source_mixing import mix_sources
-from acctsentry.llm.tables import documents, stored, stored_place
+from acctsentry.llm.tables import documents, stored_place, with_own_columns
+from acctsentry.session import checkpoint_base, job_dir
 
 # Documents that share this much of their shingles are near duplicates.
 ALIKE_PERCENT = 80
@@ -25,8 +28,9 @@ def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Deletes passages that an earlier document holds."""
-    return remove_shared_lines(docs)
+    """Deletes passages that an earlier document holds, and documents of which
+    nothing is left."""
+    return remove_shared_lines(docs).where(F.col("text").rlike(r"[^ \t-\r]"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,7 +41,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Puts the documents in an order in which every source has its target
     share throughout."""
-    return mix_sources(docs).select(*docs.columns)
+    return with_own_columns(docs, mix_sources, "mix_slot", "mix_offset")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -55,9 +59,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table of a folder."""
+def finished(spark: SparkSession, note: str) -> DataFrame | None:
+    """The table that the ``note`` of a finished stage names, if there is one."""
+    try:
+        (path,) = spark.read.schema("path string").parquet(note).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return spark.read.parquet(path)
+
+
+def run(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
+    """All stages over the ``documents`` table of a folder.  With the ``name`` of
+    an earlier run over the same table, only what that run hasn't finished."""
+    folder = f"{checkpoint_base(spark)}/corpus-{name}" if name else job_dir(spark, "corpus")
     docs = documents(spark, tables_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+    for title, stage in STAGES:
+        note = f"{folder}/{title.replace(' ', '-')}"
+        done = finished(spark, note)
+        if done is None:
+            path = job_dir(spark, title.replace(" ", "-"))
+            stage(spark, docs, tables_dir).write.parquet(path)
+            # Written last, so a note never names a table that isn't whole.
+            spark.createDataFrame([(path,)], "path string").coalesce(1).write.parquet(note)
+            done = spark.read.parquet(path)
+        docs = done
     return docs
