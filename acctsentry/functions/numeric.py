@@ -54,7 +54,3 @@ def cents_mean(cents_sum: Column, n: Column) -> Column:
 def safe_div(num: Column, den: Column) -> Column:
     """``num / den`` as double, null when ``den`` is zero or null."""
     return F.try_divide(num.cast("double"), den.cast("double"))
-
-
-def zero_if_null(col: Column) -> Column:
-    return F.coalesce(col, F.lit(0.0))

@@ -17,9 +17,8 @@ share of all rows never lands whole in one task:
 * dormancy and digital flags come from (account, month) (see
   :mod:`acctsentry.operators.snapshots`).
 
-All 32 features together read the transactions four times: core, days,
-channels and flags are rolled up from one aggregate by account, day and
-channel, and switches, counterparties and amounts have one each.
+All 32 features together read the transactions four times: for core and
+channels, for days with switches and flags, for counterparties and for amounts.
 """
 
 from __future__ import annotations
@@ -242,13 +241,18 @@ def main_channel(rows: DataFrame) -> DataFrame:
     return channel_profile(rows).select(ACCT, "main_channel")
 
 
+def _with_boundaries(parts: DataFrame, within: list[str], order: str) -> DataFrame:
+    """Counts a switch of channel between consecutive parts of the row order in
+    the later part's ``switches``."""
+    w = Window.partitionBy(*within).orderBy(order)
+    changed = F.coalesce(F.lag("last_channel").over(w) != F.col("first_channel"), F.lit(True)).cast("long")
+    return parts.withColumn("switches", F.col("switches") + F.when(F.row_number().over(w) == 1, F.lit(0)).otherwise(changed))
+
+
 def _stitch(parts: DataFrame, within: list[str], order: str) -> DataFrame:
     """Joins consecutive parts of the row order, each with its number of rows
     ``n``, the ``switches`` inside it, and its first and last channel."""
-    w = Window.partitionBy(*within).orderBy(order)
-    changed = F.coalesce(F.lag("last_channel").over(w) != F.col("first_channel"), F.lit(True)).cast("long")
-    at_start = F.when(F.row_number().over(w) == 1, F.lit(0)).otherwise(changed)
-    return parts.withColumn("switches", F.col("switches") + at_start).groupBy(*within).agg(
+    return _with_boundaries(parts, within, order).groupBy(*within).agg(
         F.sum("n").alias("n"),
         F.sum("switches").alias("switches"),
         F.min_by("first_channel", order).alias("first_channel"),
@@ -256,24 +260,31 @@ def _stitch(parts: DataFrame, within: list[str], order: str) -> DataFrame:
     )
 
 
-def channel_switch_ratio(rows: DataFrame, segment_row_ids: int = SEGMENT_ROW_IDS) -> DataFrame:
-    """Share of rows whose channel differs from the previous row's.
+def active_days(rows: DataFrame, segment_row_ids: int = SEGMENT_ROW_IDS) -> DataFrame:
+    """One row per account and active day: its rows, the channel switches
+    within the day, and its first and last channel.
 
-    Rows are ordered by (tx_date, row_id).  The first row, a changed channel
-    and any pair with a null count as switches.  The order is cut into
-    segments (account, day, block of row ids), each a contiguous run of the
-    order with a bounded number of rows.  Segments are stitched together by
-    day, and days by account, so no window holds more than a segment's rows,
-    a day's segments or an account's active days.
+    A day's rows are ordered by row id and cut into segments with a bounded
+    number of rows, which are stitched together.
     """
     segment = F.floor(F.col(S.ROW_ID) / F.lit(segment_row_ids)).cast("long")
     parts = rows.select(
         ACCT, "tx_date", segment.alias("segment"), S.ROW_ID, F.lit(1).alias("n"), F.lit(0).cast("long").alias("switches"),
         F.col("channel_code").alias("first_channel"), F.col("channel_code").alias("last_channel"),
     )
-    parts = _stitch(parts, [ACCT, "tx_date", "segment"], S.ROW_ID)
-    days = _stitch(parts, [ACCT, "tx_date"], "segment")
-    return _stitch(days, [ACCT], "tx_date").select(ACCT, safe_div(F.col("switches") + 1, F.col("n")).alias("channel_change_ratio"))
+    return _stitch(_stitch(parts, [ACCT, "tx_date", "segment"], S.ROW_ID), [ACCT, "tx_date"], "segment")
+
+
+def channel_switch_ratio(rows: DataFrame, segment_row_ids: int = SEGMENT_ROW_IDS) -> DataFrame:
+    """Share of rows whose channel differs from the previous row's.
+
+    Rows are ordered by (tx_date, row_id).  The first row, a changed channel
+    and any pair with a null count as switches.  Rows are stitched together by
+    day and days by account, so no window holds more than a segment's rows, a
+    day's segments or an account's active days.
+    """
+    accounts = _stitch(active_days(rows, segment_row_ids), [ACCT], "tx_date")
+    return accounts.select(ACCT, safe_div(F.col("switches") + 1, F.col("n")).alias("channel_change_ratio"))
 
 
 # ------------------------------------------------------- counterparty grain
@@ -462,10 +473,11 @@ def risk_score(txn: DataFrame, acct_list: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- assembly
 
 
-def _daily_totals(rows: DataFrame, night_hours: Iterable[int], flags: Iterable[str] = ()) -> DataFrame:
-    """Everything that sums up by account, day and channel, in one pass."""
+def _channel_totals(rows: DataFrame, night_hours: Iterable[int], risky_channels: Iterable[str]) -> DataFrame:
+    """Core and channel features of each account: everything is summed up by
+    account and channel first."""
     amt, bal, ip, uuid = (F.col(c) for c in ("tx_amt", "pb_bal", "same_number_ip", "same_number_uuid"))
-    return rows.groupBy(ACCT, "tx_date", "channel_code", *flags).agg(
+    totals = rows.groupBy(ACCT, "channel_code").agg(
         F.count(F.lit(1)).alias("c"),
         F.sum(cents(amt)).alias("amt_cents"),
         F.count(amt).alias("amt_n"),
@@ -484,61 +496,60 @@ def _daily_totals(rows: DataFrame, night_hours: Iterable[int], flags: Iterable[s
         F.max(uuid).alias("uuid_max"),
         F.max((uuid == 1).cast("int")).alias("uuid_any"),
     )
-
-
-def _account_totals(totals: DataFrame, risky_channels: Iterable[str]) -> DataFrame:
-    """Core, day, channel and flag features of each account from its rows by
-    day and channel (with the flags ``cancel_no_contact`` and ``is_digital``).
-    All windows share one shuffle by account; an account has at most as many
-    rows as it has channels on its active days."""
-    account, day = Window.partitionBy(ACCT), Window.partitionBy(ACCT, "tx_date")
-    since = F.col("tx_date") - F.lag("tx_date").over(account.orderBy("tx_date", "channel_code"))
-    marked = totals.withColumns({
-        "mean": safe_div(F.sum(F.col("amt_mean") * F.col("amt_n")).over(account), F.sum("amt_n").over(account)),
-        "day_c": F.sum("c").over(day),
-        "channel_c": F.sum("c").over(Window.partitionBy(ACCT, "channel_code")),
-        "since": since,
-    })
-    new_day = F.col("since").isNull() | (F.col("since") > 0)
-    gap = F.when(F.col("since") > 0, F.col("since"))
-    channel, digital = F.col("channel_code"), F.col("is_digital")
-    # Squared distances from the account's mean: within the row's transactions, and of their mean.
+    account = Window.partitionBy(ACCT)
+    mean = safe_div(F.sum(F.col("amt_mean") * F.col("amt_n")).over(account), F.sum("amt_n").over(account))
+    channel = F.col("channel_code")
+    # Squared distances from the account's mean: within a channel's transactions, and of their mean.
     squares = F.col("amt_n") * (F.col("amt_var") + F.pow(F.col("amt_mean") - F.col("mean"), F.lit(2)))
-    agg = marked.groupBy(ACCT).agg(
-        F.sum("c").alias("n"),
+    agg = totals.withColumn("mean", mean).groupBy(ACCT).agg(
+        F.sum("c").alias("n_rows"),
         *[F.sum(c).alias(c) for c in ("amt_cents", "amt_n", "bal_cents", "bal_n", "night_n", "ip_sum", "uuid_sum")],
         *[F.max(c).alias(c) for c in ("amt_max", "ip_max", "ip_any", "uuid_max", "uuid_any")],
         *[F.min(c).alias(c) for c in ("amt_min", "bal_min")],
         F.sum(squares).alias("squares"),
-        F.count_if(new_day).alias("n_days"),
-        F.max("day_c").alias("c_max"),
-        F.stddev_samp(F.when(new_day, F.col("day_c"))).alias("c_std"),
+        F.sum(F.when(channel.cast("string").isin([str(c) for c in risky_channels]), F.col("c")).otherwise(0)).alias("high_risk_channel_count"),
+        F.count(channel).alias("channel_diversity"),
+        F.max(F.when(channel.isNotNull(), F.struct("c", (-channel).alias("neg")))).alias("top"),
+    )
+    return agg.select(
+        "*",
+        F.when(F.col("amt_n") > 1, F.sqrt(F.try_divide(F.col("squares"), F.col("amt_n") - 1))).alias("amt_std"),
+        safe_div(F.col("high_risk_channel_count"), F.col("n_rows")).alias("high_risk_channel_ratio"),
+        (-F.col("top.neg")).alias("main_channel"),
+    )
+
+
+def _day_totals(days: DataFrame) -> DataFrame:
+    """Day, switch and flag features of each account from its active days with
+    the flags ``cancel_no_contact`` and ``is_digital``."""
+    since = F.col("tx_date") - F.lag("tx_date").over(Window.partitionBy(ACCT).orderBy("tx_date"))
+    gap, digital = F.col("since"), F.col("is_digital")
+    agg = _with_boundaries(days, [ACCT], "tx_date").withColumn("since", since).groupBy(ACCT).agg(
+        F.sum("n").alias("n"),
+        F.sum("switches").alias("switches"),
+        F.count(F.lit(1)).alias("n_days"),
+        F.max("n").alias("c_max"),
+        F.stddev_samp("n").alias("c_std"),
         F.coalesce(F.sum(gap), F.lit(0)).alias("dd_sum"),
         F.coalesce(F.sum(gap * gap), F.lit(0)).alias("dd_sq"),
         F.min(gap).alias("dd_min"),
-        F.sum(F.when(channel.cast("string").isin([str(c) for c in risky_channels]), F.col("c")).otherwise(0)).alias("risky"),
-        F.count_distinct(channel).alias("channel_diversity"),
-        F.max(F.when(channel.isNotNull(), F.struct(F.col("channel_c").alias("c"), (-channel).alias("neg")))).alias("top"),
         F.max("cancel_no_contact").alias("has_cancel_no_contact"),
-        F.sum(digital.cast("long") * F.col("c")).alias("dig_sum"),
-        F.sum(F.when(digital.isNotNull(), F.col("c"))).alias("dig_n"),
+        F.sum(digital.cast("long") * F.col("n")).alias("dig_sum"),
+        F.sum(F.when(digital.isNotNull(), F.col("n"))).alias("dig_n"),
     )
     return agg.select(
-        "*",
+        ACCT,
         *_day_columns(),
-        F.col("n").alias("n_rows"),
-        F.when(F.col("amt_n") > 1, F.sqrt(F.try_divide(F.col("squares"), F.col("amt_n") - 1))).alias("amt_std"),
-        safe_div(F.col("risky"), F.col("n")).alias("high_risk_channel_ratio"),
-        F.col("risky").alias("high_risk_channel_count"),
-        (-F.col("top.neg")).alias("main_channel"),
+        safe_div(F.col("switches") + 1, F.col("n")).alias("channel_change_ratio"),
+        "has_cancel_no_contact",
         safe_div(F.col("dig_sum"), F.col("dig_n")).alias("digital_service_ratio"),
     )
 
 
-def _assemble(rows: DataFrame, totals: DataFrame, risky_channels, segment_row_ids) -> DataFrame:
+def _assemble(rows: DataFrame, by_day: DataFrame, night_hours, risky_channels) -> DataFrame:
     joined = (
-        _account_totals(totals, risky_channels)
-        .join(channel_switch_ratio(rows, segment_row_ids), ACCT, "left")
+        _channel_totals(rows, night_hours, risky_channels)
+        .join(by_day, ACCT, "left")
         .join(counterparty_profile(rows), ACCT, "left")
         .join(_large_counts(rows), ACCT, "left")
     )
@@ -601,10 +612,10 @@ def account_features(
     Each transaction takes the dormancy and digital flags of its month's
     account snapshot.
     """
-    totals = _daily_totals(txn, night_hours).join(account_flags_by_month(acct_list), ACCT, "left")
     flags = F.try_element_at("flags", extract_month())
-    totals = totals.withColumns({c: flags[c] for c in ("cancel_no_contact", "is_digital")}).drop("flags")
-    return _assemble(txn, totals, risky_channels, segment_row_ids)
+    days = active_days(txn, segment_row_ids).join(account_flags_by_month(acct_list), ACCT, "left")
+    days = days.withColumns({c: flags[c] for c in ("cancel_no_contact", "is_digital")}).drop("flags")
+    return _assemble(txn, _day_totals(days), night_hours, risky_channels)
 
 
 def account_features_prepared(
@@ -614,8 +625,11 @@ def account_features_prepared(
     segment_row_ids: int = SEGMENT_ROW_IDS,
 ) -> DataFrame:
     """The 32 features from a prepared table whose rows carry their flags."""
-    totals = _daily_totals(prepared, night_hours, ["cancel_no_contact", "is_digital"])
-    return _assemble(prepared, totals, risky_channels, segment_row_ids)
+    none = F.lit(None).cast("int")
+    days = active_days(prepared, segment_row_ids).withColumns({"cancel_no_contact": none, "is_digital": none})
+    weights = prepared.groupBy(ACCT, "cancel_no_contact", "is_digital").agg(F.count(F.lit(1)).alias("n"))
+    by_day = _day_totals(days).drop("has_cancel_no_contact", "digital_service_ratio").join(markers_from_weights(weights), ACCT)
+    return _assemble(prepared, by_day, night_hours, risky_channels)
 
 
 def expand_features(txn: DataFrame, features: DataFrame) -> DataFrame:

@@ -28,12 +28,6 @@ def rule_fraud_prob(features: DataFrame, weights: tuple[float, float] = STANDIN_
     return features.select(ACCT, p.alias("p"), rint_round(p, 4).alias("fraud_prob"))
 
 
-def first_score_per_account(scored_rows: DataFrame, prob: str = "fraud_prob") -> DataFrame:
-    """One score per account from transaction-level scores: the score of
-    the account's first row (all rows of an account share one score)."""
-    return scored_rows.groupBy(ACCT).agg(F.min_by(F.col(prob), F.col(S.ROW_ID)).alias("p"))
-
-
 def account_risk(scores: DataFrame, threshold: float, raw: str = "p") -> DataFrame:
     """One row per account: rounded score, the raw-score flag, position.
 
