@@ -1,19 +1,17 @@
 """Scoring texts by logistic context mixing.
 
-A token's bytes are predicted bit by bit.  Hashed contexts - the last bytes, the
-whole beginning of the token, and both along with the kind of text - each hold
-how often the next bit was 0 and 1.  Their predictions are mixed in the logistic domain by weights
-that a gate selects by how much the contexts have seen; the mixture is then
-corrected by what followed such predictions before.  Weights and corrections are
-learned online, batch after batch, from every distinct token, predicted as if it
-had not been seen.  So the mixture gives the probability of a new token; that of a
-token seen before is refined by how often it has occurred in this kind of text and
-in all.
+A token is predicted bit by bit, and the predictions of several contexts are mixed in
+the logistic domain by gated weights.  First comes whether the token is new, then which
+of the known tokens it is (``token_tree``), given the kind of text and how the word
+before ended.  A new token is spelled: hashed contexts - its last bytes, some along with
+the kind of text - each hold how often the next bit was 0 and 1 in known tokens.  The
+mixture of their predictions is corrected by what followed such predictions before.
 
 The kind of text is the commonest word that the text has had so far, which tells
 languages apart.  Nothing else before a token bears on its probability, so every
-distinct token is scored once for each kind it occurs in, and the texts add up
-their tokens' scores.
+distinct token is scored once for each context it occurs in, and the texts add up
+their tokens' scores.  Known tokens are counted exactly, in a table that grows with the
+corpus; only the spelling, which is about letters, has counts of a fixed size.
 """
 
 from __future__ import annotations
@@ -23,24 +21,30 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctsentry.llm.byte_spans import hash_spans, mix, words
 from acctsentry.llm.tables import documents, stored, text_slices
+from acctsentry.llm.token_tree import leaf_scores
 
-CONTEXTS = 5
-SLOT_BITS = 20
+CONTEXTS = 4
+SLOT_BITS = 21
 SLOTS = 1 << SLOT_BITS
 PIECES = 32  # in which the context counts are added up
 SEEN_LEVELS, LEVELS = 16, 4
 STEPS = 24  # of the correction
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 WORDS_AT_ONCE, LEARNED_AT_ONCE = 8192, 2048
 WORD_END, TEXT_END = b" ", b"\n"
 PRIOR = 0.4
 COMMON_WORDS = 64
+# How the word before ended: with a letter or digit, or one of these classes of other
+# bytes; the last is the beginning of a text.
+ENDINGS = 32
+TOKENS_IN_GROUP = 1 << 16
 
 
 def bit_contexts(tokens: list[bytes], kinds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -58,8 +62,7 @@ def bit_contexts(tokens: list[bytes], kinds: np.ndarray) -> Iterator[tuple[np.nd
     for k in range(1, 5):
         byte = np.where(depth >= k, joined[at - k], 32).astype(np.uint32)
         last[k] = last[k - 1] * np.uint32(0x2C1B3C6D) + byte + np.uint32(k)
-    whole = hash_spans(joined, starts[token], at).astype(np.uint32)
-    contexts = np.stack([last[2] * np.uint32(0x9E3779B1) + kind, last[3], last[4], whole, whole * np.uint32(0x9E3779B1) + kind])
+    contexts = np.stack([last[1] * np.uint32(0x9E3779B1) + kind, last[2] * np.uint32(0x9E3779B1) + kind, last[3], last[4]])
     so_far = np.ones(len(joined), np.uint32)
     for place in range(7, -1, -1):
         bit = joined >> place & 1
@@ -163,16 +166,15 @@ def count_contexts(vocabulary: DataFrame) -> np.ndarray:
 
 
 def train_mixer(vocabulary: DataFrame, counts) -> Mixer:
-    """Every partition learns online from its tokens; the mixers are averaged
-    by how much text they stand for."""
-    def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every ``group`` of the vocabulary is learned from online, in the order of its
+    tokens; the mixers are averaged by how many tokens they stand for."""
+    def learn(group: pa.Table) -> pa.Table:
         mixer = Mixer.fresh()
-        total = mixer.learn(counts.value, _token_batches(batches, LEARNED_AT_ONCE))
-        if total:
-            values = np.concatenate([x.ravel() for x in (mixer.weights, mixer.made, mixer.ones)])
-            yield pa.RecordBatch.from_pydict({"place": np.arange(len(values)), "total": np.full(len(values), total), "value": values})
+        total = mixer.learn(counts.value, _token_batches(group.sort_by("token").combine_chunks().to_batches(), LEARNED_AT_ONCE))
+        values = np.concatenate([x.ravel() for x in (mixer.weights, mixer.made, mixer.ones)])
+        return pa.table({"place": np.arange(len(values)), "total": np.full(len(values), total), "value": values})
 
-    learned = vocabulary.mapInArrow(learn, "place long, total double, value double").groupBy("place")
+    learned = vocabulary.groupBy("group").applyInArrow(learn, "place long, total double, value double").groupBy("place")
     rows = learned.agg((F.sum(F.col("total") * F.col("value")) / F.sum("total")).alias("value")).orderBy("place").collect()
     mixer = Mixer.fresh()
     if rows:
@@ -181,16 +183,34 @@ def train_mixer(vocabulary: DataFrame, counts) -> Mixer:
     return mixer
 
 
-def refine(spelled: np.ndarray, in_kind: np.ndarray, in_all: np.ndarray, n_kind: np.ndarray, distinct_kind: np.ndarray, n_all: int, distinct_all: int) -> np.ndarray:
-    """log10 probabilities of tokens from those of their spelling and from how
-    often they have occurred.  A kind of text leaves as much room for tokens
-    new to it as it has had distinct ones, and so do all texts together."""
-    new_to_kind, new_to_all = np.maximum(distinct_kind, 1), distinct_all + 1
-    share = np.log10(new_to_kind / (n_kind + new_to_kind))
-    anywhere = (in_all + new_to_all * 10.0**spelled) / (n_all + new_to_all)
-    seen = np.log10(np.maximum(in_kind + new_to_kind * anywhere, 1e-300) / (n_kind + new_to_kind))
-    # A long new token's probability is too small for a plain number.
-    return np.where(in_all > 0, seen, share + np.log10(new_to_all / (n_all + new_to_all)) + spelled)
+def group_scores(uses: np.ndarray, contexts: int) -> np.ndarray:
+    """By context and group of tokens the log10 probability that the next token is a
+    known one of that group, and in the last column that it is new.
+
+    ``uses`` has rows of group, context and how often its tokens occurred there.  What
+    occurred once stands for the new tokens and comes last.
+    """
+    groups = int(uses[:, 0].max())
+    times = np.zeros((contexts, groups + 1))
+    np.add.at(times, (uses[:, 1], uses[:, 0]), uses[:, 2])
+
+    def scores(times: np.ndarray) -> np.ndarray:
+        context, leaf = np.divmod(np.arange(times.size), times.shape[1])
+        flat = times.ravel()
+        return leaf_scores(leaf, context // ENDINGS, context % ENDINGS, flat, flat > 0, times.shape[1]).reshape(times.shape)
+
+    new = scores(np.stack([times[:, :-1].sum(1), times[:, -1]], 1))
+    return np.concatenate([scores(times[:, :-1]) + new[:, :1], new[:, 1:]], 1).astype(np.float32)
+
+
+def word_endings(data: np.ndarray, ends: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each token how the word before it ended; ``first`` are the texts' first tokens."""
+    last = data[np.maximum(ends - 1, 0)] if len(data) else np.zeros(len(ends), np.uint8)
+    lower = last | 0x20
+    plain = (last >= 0x80) | ((lower >= 97) & (lower <= 122)) | ((last >= 48) & (last <= 57))
+    before = np.append(0, np.where(plain, 0, 1 + last % (ENDINGS - 2))[:-1])
+    before[first] = ENDINGS - 1
+    return before
 
 
 def common_words(texts: DataFrame) -> np.ndarray:
@@ -237,25 +257,34 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
             # Every text's end is a token without bytes.
             starts, ends, hashes = (np.insert(x, offsets[1:], 0) for x in (starts, ends, hashes))
             bounds = offsets + np.arange(len(offsets))
-            kinds = text_kinds(hashes, bounds, common)
-            _, example, place = np.unique(mix(hashes) + kinds.astype(np.uint64), return_index=True, return_inverse=True)
+            context = text_kinds(hashes, bounds, common) * ENDINGS + word_endings(data, ends, bounds[:-1])
+            _, example, place = np.unique(mix(hashes) + context.astype(np.uint64), return_index=True, return_inverse=True)
             times = np.bincount(place, np.repeat(learned, np.diff(bounds)), len(example)).astype(np.int64)
+            sizes = np.add.reduceat(ends - starts + 1, bounds[:-1])
             raw = data.tobytes()
             tokens = [raw[a:b].lower() or TEXT_END for a, b in zip(starts[example].tolist(), ends[example].tolist())]
-            sizes = np.add.reduceat(ends - starts + 1, bounds[:-1])
-            lists = {"doc_ids": batch.column("doc_id"), "learned": batch.column("learned"), "n_tokens": np.diff(bounds), "n_bytes": sizes, "tokens": pa.array(tokens, pa.binary()), "kinds": kinds[example].astype(np.int32), "times": times}
+            lists = {"doc_ids": batch.column("doc_id"), "learned": batch.column("learned"), "n_tokens": np.diff(bounds), "n_bytes": sizes, "tokens": pa.array(tokens, pa.binary()), "contexts": context[example].astype(np.int32), "times": times}
             lists = {name: pa.ListArray.from_arrays([0, len(x)], x) for name, x in lists.items()}
             slice_id = (TaskContext.get().partitionId() << 32) + number
             yield pa.RecordBatch.from_pydict({"slice": [slice_id], "places": pa.array([place.astype("<u4").tobytes()], pa.binary())} | lists)
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spelled = [mixer.value.log10_probabilities(counts.value, tokens, kinds) for tokens, kinds, _ in _token_batches([batch])]
-            times, in_all = batch.column("times").to_numpy(), batch.column("in_all").to_numpy()
-            kind = batch.column("kind").to_numpy()
-            refined = refine(np.concatenate(spelled) if spelled else np.zeros(0), times, in_all, of_kind[0][kind], of_kind[1][kind], train_tokens, distinct)
-            columns = [batch.column(c) for c in ("token", "kind", "in_all")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(refined)], ["token", "kind", "in_all", "score"])
+    def score(group: pa.Table) -> pa.Table:
+        group = group.sort_by("token").combine_chunks()
+        in_all, uses = group["in_all"].to_numpy(), group["uses"].combine_chunks()
+        row = pc.list_parent_indices(uses).to_numpy()
+        context, times = (uses.flatten().field(i).to_numpy() for i in (0, 1))
+        kind, ending = np.divmod(context, ENDINGS)
+        known = in_all > 0
+        place, old = np.cumsum(known) - 1, np.flatnonzero(known[row])
+        new = np.flatnonzero(~known[row])
+        tokens = group["token"].combine_chunks().take(pa.array(row))
+        number = group["group"][0].as_py()
+        scores = np.where(known[row], of_group.value[context, number], of_group.value[context, -1]).astype(float)
+        scores[old] += leaf_scores(place[row[old]], kind[old], ending[old], times[old].astype(float), (times[old] > 0) & (in_all[row[old]] > 1), int(known.sum()))
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            some = new[at : at + WORDS_AT_ONCE]
+            scores[some] += mixer.value.log10_probabilities(counts.value, tokens.take(pa.array(some)).to_pylist(), kind[some])
+        return pa.table({"token": tokens, "context": context, "in_all": in_all[row], "score": scores})
 
     def add_up(texts: pa.Table, tokens: pa.Table) -> pa.Table:
         known, base, mixed = (np.zeros(len(tokens)) for _ in range(3))
@@ -275,29 +304,34 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(learn_from, F.lit(False)).alias("learned"))
     common = common_words(texts.where("learned"))
-    texts = stored(texts.mapInArrow(read, "slice long, places binary, doc_ids array<long>, learned array<boolean>, n_tokens array<long>, n_bytes array<long>, tokens array<binary>, kinds array<int>, times array<long>"), "tokenised")
-    each = texts.select(F.col("slice").alias("of_slice"), F.posexplode(F.arrays_zip("tokens", "kinds", "times")).alias("place", "one"))
-    each = each.select("of_slice", "place", F.col("one.tokens").alias("token"), F.col("one.kinds").alias("kind"), "one.times")
-    by_kind = each.groupBy("token", "kind").agg(F.sum("times").alias("times"))
-    # A token has at most one entry for each kind.
-    by_token = by_kind.groupBy("token").agg(F.sum("times").alias("in_all"), F.collect_list(F.struct("kind", "times")).alias("kinds"))
+    texts = stored(texts.mapInArrow(read, "slice long, places binary, doc_ids array<long>, learned array<boolean>, n_tokens array<long>, n_bytes array<long>, tokens array<binary>, contexts array<int>, times array<long>"), "tokenised")
+    each = texts.select(F.col("slice").alias("of_slice"), F.posexplode(F.arrays_zip("tokens", "contexts", "times")).alias("place", "one"))
+    each = each.select("of_slice", "place", F.col("one.tokens").alias("token"), F.col("one.contexts").alias("context"), "one.times")
+    # A token has at most one entry for each context.
+    by_token = each.groupBy("token", "context").agg(F.sum("times").alias("times"))
+    by_token = by_token.groupBy("token").agg(F.sum("times").alias("in_all"), F.collect_list(F.struct("context", "times")).alias("uses"))
     by_token = stored(by_token, "vocabulary")
-    sums = by_token.agg(F.coalesce(F.sum("in_all"), F.lit(0)), F.count_if(F.col("in_all") > 0)).first()
+    sums = by_token.agg(F.coalesce(F.sum("in_all"), F.lit(0)), F.count_if(F.col("in_all") > 0), F.count("*")).first()
     train_tokens, distinct = int(sums[0]), int(sums[1])
-    vocabulary = by_token.select("token", "in_all", F.inline("kinds"))
-    context = docs.sparkSession.sparkContext
-    seen = vocabulary.where("times > 0")
-    of_kind = np.zeros((2, len(common) + 1))
-    for row in seen.groupBy("kind").agg(F.sum("times").alias("n"), F.count("*").alias("n_distinct")).collect():
-        of_kind[:, row["kind"]] = row["n"], row["n_distinct"]
-    seen = seen.select("token", "kind", F.lit(1).alias("times"))
-    counts = context.broadcast(count_contexts(seen))
-    mixer = context.broadcast(train_mixer(seen, counts))
-    scored = vocabulary.mapInArrow(score, "token binary, kind int, in_all long, score double")
+    groups = -(-int(sums[2]) // TOKENS_IN_GROUP) or 1
+    by_token = by_token.withColumn("group", F.pmod(F.xxhash64("token"), F.lit(groups)).cast("int"))
+
+    spark = docs.sparkSession
+    once = F.when(F.col("in_all") == 1, groups).otherwise(F.col("group")).alias("group")
+    uses = by_token.select(once, F.inline("uses")).where("times > 0").groupBy("group", "context").agg(F.sum("times").alias("times"))
+    uses = np.array([*uses.collect(), (groups, 0, 0)], np.int64)
+    of_group = spark.sparkContext.broadcast(group_scores(uses, (len(common) + 1) * ENDINGS))
+    # Known tokens are spelled once each, in the kind of text that has most of them.
+    main_kind = F.expr(f"array_max(transform(uses, u -> struct(u.times, u.context))).context div {ENDINGS}").cast("int")
+    spelled = by_token.where("in_all > 0").select("group", "token", "in_all", main_kind.alias("kind"), F.lit(1).alias("times"))
+    counts = spark.sparkContext.broadcast(count_contexts(spelled.drop("group", "in_all")))
+    # New tokens are most like those that occurred once.
+    mixer = spark.sparkContext.broadcast(train_mixer(spelled.where("in_all = 1").drop("in_all"), counts))
+    scored = by_token.groupBy("group").applyInArrow(score, "token binary, context int, in_all long, score double")
     # Both sides grow with the corpus, so they are shuffled at any size.
-    values = each.select("of_slice", "place", "token", "kind").join(scored.hint("merge"), ["token", "kind"]).drop("token", "kind")
+    values = each.select("of_slice", "place", "token", "context").join(scored.hint("merge"), ["token", "context"]).drop("token", "context")
     schema = "doc_id long, learned boolean, n_tokens long, n_known long, n_bytes long, train_tokens long, base_score double, score double, bits_per_byte double"
-    return texts.drop("tokens", "kinds", "times").groupBy("slice").cogroup(values.groupBy("of_slice")).applyInArrow(add_up, schema)
+    return texts.drop("tokens", "contexts", "times").groupBy("slice").cogroup(values.groupBy("of_slice")).applyInArrow(add_up, schema)
 
 
 def score_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

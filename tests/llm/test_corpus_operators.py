@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -17,6 +18,7 @@ import corpus_pipeline
 from acctsentry.llm import context_mixing, language_id, line_dedup, near_duplicates, neighbour_graph
 from acctsentry.llm import sequence_packing, source_mixing, training_shards, url_filter, vector_links
 from acctsentry.llm.tables import stored, stored_place
+from acctsentry.llm.token_tree import leaf_scores
 
 WORDS = {
     "en": "the of and to in that was with for his her they had not have from this which one were".split(),
@@ -257,18 +259,16 @@ def test_unlabelled_texts_with_letters_are_kept(docs):
 def test_scores_count_tokens_and_prefer_seen_text(docs, empty):
     learn = F.coalesce(F.col("doc_id") % 5 != 0, F.lit(True))
     found = context_mixing.score_texts(docs, learn).collect()
-    rows = [(i, [w for w in lower_words(t) if w] + ["\n"]) for i, t, *_ in made_up_documents()]
+    rows = [(i, [*re.findall(rb"[^ \t-\r]+", (t or "").encode().lower()), b"\n"]) for i, t, *_ in made_up_documents()]
     counts = Counter(w for i, words in rows if i is None or i % 5 for w in words)
     total = sum(counts.values())
     words_of = dict(rows)
     assert len(found) == len(rows)
     for row in found:
-        if row.doc_id != 58:  # holds white space that this simple split takes as a word
-            words = words_of[row.doc_id]
-            assert (row.n_tokens, row.n_known) == (len(words), sum(counts[w] > 0 for w in words))
-            assert row.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (row.train_tokens + len(counts) + 1)) for w in words), rel=1e-2)
+        words = words_of[row.doc_id]
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(counts[w] > 0 for w in words), total)
+        assert row.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words), rel=1e-12)
         assert row.score < 0
-    assert abs(found[0].train_tokens - total) <= 5
     by_id = {row.doc_id: row.bits_per_byte for row in found}
     assert by_id[5] < 3 < by_id[53]
     assert context_mixing.score_texts(empty, learn).count() == 0
@@ -291,11 +291,16 @@ def test_common_words_do_not_depend_on_partitions(spark):
     assert apart[0] == shared and apart.tolist() == together.tolist()
 
 
-def test_token_probabilities_add_up_to_one():
-    spelled = np.log10([0.4, 0.3, 0.2, 0.1])
-    in_kind, in_all = np.array([5, 1, 0, 0]), np.array([7, 1, 2, 0])
-    refined = context_mixing.refine(spelled, in_kind, in_all, np.full(4, 6), np.full(4, 2), 10, 3)
-    assert (10**refined).sum() == pytest.approx(1)
+def test_probabilities_of_known_tokens_add_up_to_one():
+    draw = np.random.default_rng(5)
+    leaves, kinds, endings = 37, 3, 2
+    times = draw.poisson(draw.exponential(3, (kinds * endings, leaves))).astype(float)
+    context, leaf = np.divmod(np.arange(times.size), leaves)
+    scores = leaf_scores(leaf, context // endings, context % endings, times.ravel(), times.ravel() > 0, leaves).reshape(times.shape)
+    assert (10**scores).sum(1) == pytest.approx(np.ones(kinds * endings))
+    uses = np.array([(g, c, n) for c in range(64) for g, n in ((0, c), (1, 5), (2, c % 3))])
+    assert (10.0 ** context_mixing.group_scores(uses, 64)).sum(1) == pytest.approx(np.ones(64), rel=1e-5)
+    assert np.isfinite(context_mixing.group_scores(np.array([(1, 0, 0)]), 32)).all()
 
 
 def made_up_vectors() -> list[tuple]:
