@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,8 @@ SLOTS = 1 << SLOT_BITS
 PIECES = 32  # in which the context counts are added up
 SEEN_LEVELS, LEVELS = 16, 4
 STEPS = 24  # of the correction
-SLICE_BYTES = 4 << 20
+# Texts are cut into words a slice at a time; so many slices share a list of tokens.
+SLICE_BYTES, SLICES_TOGETHER = 4 << 20, 8
 WORDS_AT_ONCE, LEARNED_AT_ONCE = 8192, 2048
 WORD_END, TEXT_END = b" ", b"\n"
 PRIOR = 0.4
@@ -240,6 +242,31 @@ def text_kinds(hashes: np.ndarray, bounds: np.ndarray, common: np.ndarray) -> np
     return np.minimum.accumulate(before + level) - level
 
 
+@dataclass
+class Slice:
+    """Texts as places in a list of their distinct tokens, each in its context."""
+
+    texts: pa.RecordBatch
+    keys: np.ndarray
+    tokens: pa.Array
+    contexts: np.ndarray
+    times: np.ndarray
+    places: np.ndarray
+
+
+def packed_places(places: np.ndarray, n_tokens: np.ndarray) -> bytes:
+    """The places of each text's tokens in rising order, which makes them small:
+    differences, the lowest bytes of all first."""
+    text = np.repeat(np.arange(len(n_tokens), dtype=np.int64), n_tokens)
+    rising = np.sort(text << 32 | places).astype(np.uint32)
+    return pa.compress(np.diff(rising, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked_places(packed: bytes, n: int) -> np.ndarray:
+    steps = np.frombuffer(pa.decompress(packed, 4 * n, "zstd", asbytes=True), np.uint8).reshape(4, n)
+    return np.cumsum(np.ascontiguousarray(steps.T).view(np.uint32).ravel(), dtype=np.uint32)
+
+
 def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     """Scores every text of ``docs`` (``doc_id, text``; other columns are
     ignored) by a model of the texts where ``learn_from`` holds.
@@ -250,23 +277,34 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     ``n_bytes``, ``train_tokens``, ``base_score`` (log10 probability by single
     token counts plus one), ``score`` (by the mixture) and ``bits_per_byte``.
     """
+    def cut(batch: pa.RecordBatch) -> Slice:
+        data, starts, ends, hashes, offsets = words(batch.column("text"))
+        learned = batch.column("learned").to_numpy(zero_copy_only=False)
+        # Every text's end is a token without bytes.
+        starts, ends, hashes = (np.insert(x, offsets[1:], 0) for x in (starts, ends, hashes))
+        bounds = offsets + np.arange(len(offsets))
+        context = text_kinds(hashes, bounds, common) * ENDINGS + word_endings(data, ends, bounds[:-1])
+        keys, example, place = np.unique(mix(hashes) + context.astype(np.uint64), return_index=True, return_inverse=True)
+        times = np.bincount(place, np.repeat(learned, np.diff(bounds)), len(example)).astype(np.int64)
+        raw = data.tobytes()
+        tokens = [raw[a:b].lower() or TEXT_END for a, b in zip(starts[example].tolist(), ends[example].tolist())]
+        texts = batch.select(["doc_id", "learned"]).append_column("n_tokens", pa.array(np.diff(bounds)))
+        texts = texts.append_column("n_bytes", pa.array(np.add.reduceat(ends - starts + 1, bounds[:-1])))
+        return Slice(texts, keys, pa.array(tokens, pa.binary()), context[example].astype(np.int32), times, place.astype(np.uint32))
+
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(text_slices(batches, size=SLICE_BYTES)):
-            data, starts, ends, hashes, offsets = words(batch.column("text"))
-            learned = batch.column("learned").to_numpy(zero_copy_only=False)
-            # Every text's end is a token without bytes.
-            starts, ends, hashes = (np.insert(x, offsets[1:], 0) for x in (starts, ends, hashes))
-            bounds = offsets + np.arange(len(offsets))
-            context = text_kinds(hashes, bounds, common) * ENDINGS + word_endings(data, ends, bounds[:-1])
-            _, example, place = np.unique(mix(hashes) + context.astype(np.uint64), return_index=True, return_inverse=True)
-            times = np.bincount(place, np.repeat(learned, np.diff(bounds)), len(example)).astype(np.int64)
-            sizes = np.add.reduceat(ends - starts + 1, bounds[:-1])
-            raw = data.tobytes()
-            tokens = [raw[a:b].lower() or TEXT_END for a, b in zip(starts[example].tolist(), ends[example].tolist())]
-            lists = {"doc_ids": batch.column("doc_id"), "learned": batch.column("learned"), "n_tokens": np.diff(bounds), "n_bytes": sizes, "tokens": pa.array(tokens, pa.binary()), "contexts": context[example].astype(np.int32), "times": times}
+        slices = map(cut, text_slices(batches, size=SLICE_BYTES))
+        for number, some in enumerate(batched(slices, SLICES_TOGETHER)):
+            _, example, place = np.unique(np.concatenate([x.keys for x in some]), return_index=True, return_inverse=True)
+            starts = np.cumsum([0, *(len(x.keys) for x in some)])
+            times = np.bincount(place, np.concatenate([x.times for x in some]), len(example)).astype(np.int64)
+            texts = pa.Table.from_batches([x.texts for x in some]).combine_chunks()
+            places = packed_places(np.concatenate([place[at + x.places] for at, x in zip(starts, some)]), texts["n_tokens"].to_numpy())
+            lists = {name: texts[name].combine_chunks() for name in texts.column_names}
+            lists |= {"tokens": pa.concat_arrays([x.tokens for x in some]).take(pa.array(example)), "contexts": pa.array(np.concatenate([x.contexts for x in some])[example]), "times": pa.array(times)}
             lists = {name: pa.ListArray.from_arrays([0, len(x)], x) for name, x in lists.items()}
             slice_id = (TaskContext.get().partitionId() << 32) + number
-            yield pa.RecordBatch.from_pydict({"slice": [slice_id], "places": pa.array([place.astype("<u4").tobytes()], pa.binary())} | lists)
+            yield pa.RecordBatch.from_pydict({"slice": [slice_id], "places": pa.array([places], pa.binary())} | lists)
 
     def score(group: pa.Table) -> pa.Table:
         group = group.sort_by("token").combine_chunks()
@@ -284,7 +322,7 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
         for at in range(0, len(new), WORDS_AT_ONCE):
             some = new[at : at + WORDS_AT_ONCE]
             scores[some] += mixer.value.log10_probabilities(counts.value, tokens.take(pa.array(some)).to_pylist(), kind[some])
-        return pa.table({"token": tokens, "context": context, "in_all": in_all[row], "score": scores})
+        return pa.table({"token": tokens, "context": context, "in_all": in_all[row], "score": scores.astype(np.float32)})
 
     def add_up(texts: pa.Table, tokens: pa.Table) -> pa.Table:
         known, base, mixed = (np.zeros(len(tokens)) for _ in range(3))
@@ -292,11 +330,11 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
         known[at], mixed[at] = times > 0, tokens["score"].to_numpy()
         base[at] = np.log10((times + 1) / (train_tokens + distinct + 1))
         n_tokens, sizes = (texts[c].combine_chunks().flatten().to_numpy() for c in ("n_tokens", "n_bytes"))
-        places = np.frombuffer(texts["places"][0].as_buffer(), "<u4")
+        places = unpacked_places(texts["places"][0].as_py(), int(n_tokens.sum()))
         row = np.repeat(np.arange(len(n_tokens)), n_tokens)
         per_text = [np.bincount(row, values[places], len(n_tokens)) for values in (known, base, mixed)]
         return pa.table({
-            "doc_id": texts["doc_ids"].combine_chunks().flatten(), "learned": texts["learned"].combine_chunks().flatten(),
+            "doc_id": texts["doc_id"].combine_chunks().flatten(), "learned": texts["learned"].combine_chunks().flatten(),
             "n_tokens": n_tokens, "n_known": per_text[0].astype(np.int64), "n_bytes": sizes,
             "train_tokens": np.full(len(n_tokens), train_tokens), "base_score": per_text[1], "score": per_text[2],
             "bits_per_byte": -per_text[2] * np.log2(10) / sizes,
@@ -304,13 +342,13 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(learn_from, F.lit(False)).alias("learned"))
     common = common_words(texts.where("learned"))
-    texts = stored(texts.mapInArrow(read, "slice long, places binary, doc_ids array<long>, learned array<boolean>, n_tokens array<long>, n_bytes array<long>, tokens array<binary>, contexts array<int>, times array<long>"), "tokenised")
+    texts = stored(texts.mapInArrow(read, "slice long, places binary, doc_id array<long>, learned array<boolean>, n_tokens array<long>, n_bytes array<long>, tokens array<binary>, contexts array<int>, times array<long>"), "tokenised", "zstd")
     each = texts.select(F.col("slice").alias("of_slice"), F.posexplode(F.arrays_zip("tokens", "contexts", "times")).alias("place", "one"))
     each = each.select("of_slice", "place", F.col("one.tokens").alias("token"), F.col("one.contexts").alias("context"), "one.times")
     # A token has at most one entry for each context.
     by_token = each.groupBy("token", "context").agg(F.sum("times").alias("times"))
     by_token = by_token.groupBy("token").agg(F.sum("times").alias("in_all"), F.collect_list(F.struct("context", "times")).alias("uses"))
-    by_token = stored(by_token, "vocabulary")
+    by_token = stored(by_token, "vocabulary", "zstd")
     sums = by_token.agg(F.coalesce(F.sum("in_all"), F.lit(0)), F.count_if(F.col("in_all") > 0), F.count("*")).first()
     train_tokens, distinct = int(sums[0]), int(sums[1])
     groups = -(-int(sums[2]) // TOKENS_IN_GROUP) or 1
@@ -327,9 +365,10 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     counts = spark.sparkContext.broadcast(count_contexts(spelled.drop("group", "in_all")))
     # New tokens are most like those that occurred once.
     mixer = spark.sparkContext.broadcast(train_mixer(spelled.where("in_all = 1").drop("in_all"), counts))
-    scored = by_token.groupBy("group").applyInArrow(score, "token binary, context int, in_all long, score double")
+    scored = by_token.groupBy("group").applyInArrow(score, "token binary, context int, in_all long, score float")
     # Both sides grow with the corpus, so they are shuffled at any size.
-    values = each.select("of_slice", "place", "token", "context").join(scored.hint("merge"), ["token", "context"]).drop("token", "context")
+    key = F.xxhash64("token", "context").alias("key")
+    values = each.select("of_slice", "place", key).join(scored.select(key, "in_all", "score").hint("merge"), "key").drop("key")
     schema = "doc_id long, learned boolean, n_tokens long, n_known long, n_bytes long, train_tokens long, base_score double, score double, bits_per_byte double"
     return texts.drop("tokens", "contexts", "times").groupBy("slice").cogroup(values.groupBy("of_slice")).applyInArrow(add_up, schema)
 

@@ -291,6 +291,12 @@ def test_common_words_do_not_depend_on_partitions(spark):
     assert apart[0] == shared and apart.tolist() == together.tolist()
 
 
+def test_places_come_back_in_rising_order_within_each_text():
+    places, n_tokens = np.array([7, 3, 3, 90000, 2, 1 << 31, 5]), np.array([3, 1, 3])
+    packed = context_mixing.packed_places(places, n_tokens)
+    assert context_mixing.unpacked_places(packed, 7).tolist() == [3, 3, 7, 90000, 2, 5, 1 << 31]
+
+
 def test_probabilities_of_known_tokens_add_up_to_one():
     draw = np.random.default_rng(5)
     leaves, kinds, endings = 37, 3, 2
