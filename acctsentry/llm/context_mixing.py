@@ -32,7 +32,7 @@ from acctsentry.llm.tables import documents, stored, text_slices
 from acctsentry.llm.token_tree import leaf_scores
 
 CONTEXTS = 4
-SLOT_BITS = 21
+SLOT_BITS = 20
 SLOTS = 1 << SLOT_BITS
 PIECES = 32  # in which the context counts are added up
 SEEN_LEVELS, LEVELS = 16, 4
@@ -143,21 +143,20 @@ def _token_batches(batches: Iterable[pa.RecordBatch], size: int = WORDS_AT_ONCE)
 
 
 def count_contexts(vocabulary: DataFrame) -> np.ndarray:
-    """How often a 0 and a 1 followed in every slot of every context.  The
-    executors add the counts up; their size is fixed."""
+    """How often a 0 and a 1 followed in every slot of every context, each token
+    counted once.  The executors add the counts up; their size is fixed."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((CONTEXTS, 2, SLOTS))
-        for tokens, kinds, times in _token_batches(batches):
-            for slots, bit, _, token in bit_contexts(tokens, kinds):
-                share = times[token].astype(float)
+        counts, any_tokens = np.zeros((CONTEXTS, 2, SLOTS), np.uint32), False
+        for tokens, kinds, _ in _token_batches(batches):
+            any_tokens = True
+            for slots, bit, _, _ in bit_contexts(tokens, kinds):
                 for k in range(CONTEXTS):
-                    np.add.at(counts[k].reshape(-1), slots[k] + bit.astype(np.int64) * SLOTS, share)
-        pieces = [x.tobytes() for x in np.split(counts.reshape(-1), PIECES)] if counts.any() else []
-        for piece, values in enumerate(pieces):
-            yield pa.RecordBatch.from_pydict({"piece": pa.array([piece], pa.int32()), "counts": pa.array([values], pa.binary())})
+                    np.add.at(counts[k].reshape(-1), slots[k] + bit.astype(np.int64) * SLOTS, np.uint32(1))
+        for piece, values in enumerate(np.split(counts.reshape(-1), PIECES) if any_tokens else []):
+            yield pa.RecordBatch.from_pydict({"piece": pa.array([piece], pa.int32()), "counts": pa.array([values.tobytes()], pa.binary())})
 
     def add(group: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_buffer(), float) for x in group["counts"])
+        total = sum(np.frombuffer(x.as_buffer(), np.uint32).astype(float) for x in group["counts"])
         return pa.table({"piece": group["piece"][:1], "counts": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
     schema = "piece int, counts binary"
