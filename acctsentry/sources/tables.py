@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("txn_detail", "acct_list", "cust_profile", "alert_list", "answer_roster", "llm_replies")
+# Files that a stream takes in one micro-batch, in bytes: every batch costs the
+# same planning, state commits and log entries, however little it reads.
+BATCH_BYTES = 1 << 30
 
 
 def table_path(base_dir: str, name: str) -> str:

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from acctsentry import schema as S
 from acctsentry.operators.features import NIGHT_HOURS, RISKY_CHANNELS
 from acctsentry.operators.snapshots import account_snapshot, extract_month
+from acctsentry.sources.tables import BATCH_BYTES
 
 INDICATOR_COLUMNS = [
     "acct_nbr",
@@ -41,13 +42,15 @@ INDICATOR_COLUMNS = [
 
 
 def transaction_stream(
-    spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int = 1
+    spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Transaction files in the folder ``source_dir`` whose names match
-    ``file_glob``, as a stream, oldest file first."""
+    ``file_glob``, as a stream, oldest file first.  A micro-batch takes files up
+    to :data:`BATCH_BYTES`, or ``max_files_per_trigger`` files if that is given."""
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
     return (
         spark.readStream.schema(S.TXN_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option(*limit)
         .option("pathGlobFilter", file_glob)
         .parquet(source_dir)
     )
@@ -121,7 +124,7 @@ def start_risk_indicators(
     table_path: str,
     checkpoint_path: str,
     file_glob: str = "*.parquet",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     full_every: int = FULL_EVERY,
 ) -> StreamingQuery:

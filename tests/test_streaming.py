@@ -75,3 +75,13 @@ def test_listing_keeps_outer_spaces_and_quotes(spark, tmp_path):
     write_csv(spark.createDataFrame(rows, "acct_nbr string, note string"), str(tmp_path / "listing"))
     back = read_csv(spark, str(tmp_path / "listing"), "acct_nbr string, note string")
     assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_files_that_have_arrived_share_a_batch(spark, root):
+    """Many small files don't make many batches; a given number of files does."""
+    base = f"{spark.conf.get('spark.checkpoint.dir')}/landing-{uuid.uuid4().hex[:8]}"
+    spark.read.parquet(f"{root}/sf0.001/txn_detail.parquet").repartition(6).write.parquet(f"{base}/in")
+    SI.start_risk_indicators(spark, f"{base}/in", f"{base}/out", f"{base}/chk").awaitTermination()
+    SI.start_risk_indicators(spark, f"{base}/in", f"{base}/out2", f"{base}/chk2", max_files_per_trigger=3).awaitTermination()
+    assert [spark.read.parquet(f"{base}/{out}/updates").select("batch_id").distinct().count() for out in ("out", "out2")] == [1, 2]
+    assert sorted(SI.latest_counts(spark, f"{base}/out").collect()) == sorted(SI.latest_counts(spark, f"{base}/out2").collect())
