@@ -85,3 +85,13 @@ def test_files_that_have_arrived_share_a_batch(spark, root):
     SI.start_risk_indicators(spark, f"{base}/in", f"{base}/out2", f"{base}/chk2", max_files_per_trigger=3).awaitTermination()
     assert [spark.read.parquet(f"{base}/{out}/updates").select("batch_id").distinct().count() for out in ("out", "out2")] == [1, 2]
     assert sorted(SI.latest_counts(spark, f"{base}/out").collect()) == sorted(SI.latest_counts(spark, f"{base}/out2").collect())
+
+
+def test_replies_that_have_arrived_share_a_batch(spark, root):
+    base = f"{spark.conf.get('spark.checkpoint.dir')}/landing-{uuid.uuid4().hex[:8]}"
+    replies = spark.read.parquet(f"{root}/sf0.001/llm_replies.parquet")
+    replies.repartition(6).write.parquet(f"{base}/in")
+    query = SR.start_reply_analysis(spark, f"{base}/in", f"{base}/out", f"{base}/chk")
+    query.awaitTermination()
+    assert sum(p.numInputRows > 0 for p in query.recentProgress) == 1
+    assert SR.read_reply_analysis(spark, f"{base}/out").count() == replies.count()
