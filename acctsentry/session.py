@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the operators rely on: ANSI arithmetic, UTC wall clock, adaptive
-# execution with skew splitting, and JSON objects that may repeat a key.
+# execution with skew splitting, JSON objects that may repeat a key, and writes
+# that keep a file open for each of a few folders instead of sorting all rows.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -21,6 +22,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.legacy.javaCharsets": "true",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 

@@ -202,3 +202,10 @@ def test_written_reply_analysis_reads_back(spark, table_dir):
     written, direct = RP.analyze_reply_table(spark, table_dir), RP.analyze_responses(spark, table_dir)
     assert written.columns == direct.columns and written.count() == direct.count()
     assert written.exceptAll(direct).isEmpty() and direct.exceptAll(written).isEmpty()
+
+
+def test_writing_a_folder_for_each_outcome_sorts_nothing(spark):
+    """A sort would hold a task's rows in memory."""
+    spark.sql("CREATE TABLE outcomes (n long, outcome string) USING parquet PARTITIONED BY (outcome)")
+    plan = spark.sql("EXPLAIN INSERT INTO outcomes SELECT id, IF(id % 2 = 0, 'clean', 'quarantine') FROM range(9)").first()[0]
+    assert "WriteFiles" in plan and "Sort" not in plan
