@@ -209,3 +209,10 @@ def test_writing_a_folder_for_each_outcome_sorts_nothing(spark):
     spark.sql("CREATE TABLE outcomes (n long, outcome string) USING parquet PARTITIONED BY (outcome)")
     plan = spark.sql("EXPLAIN INSERT INTO outcomes SELECT id, IF(id % 2 = 0, 'clean', 'quarantine') FROM range(9)").first()[0]
     assert "WriteFiles" in plan and "Sort" not in plan
+
+
+def test_copies_are_grouped_after_rows_are_dealt(spark, root):
+    """Grouping before the shuffle would hold a file split's rows in memory."""
+    kept = IN.dedupe_resent(spark.read.parquet(f"{root}/sf0.001/txn_detail.parquet"))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
