@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from acctsentry.llm.tables import documents, running_total, stored, text_slices
-from acctsentry.llm.token_ids import encoder
+from acctsentry.llm.token_ids import ENCODED_BYTES, encoder
 
 CAPACITY = 2048
 # Documents in a given order are packed in windows of so many ids.  Each may
@@ -128,7 +128,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, place
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(vocabulary).encode
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=ENCODED_BYTES):
             ids, bounds = encode(batch.column("text"))
             sizes = np.diff(bounds)
             pieces = -(-sizes // capacity)

@@ -27,7 +27,9 @@ BEGINS_OTHER_SPACE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 END_ID = 0
 # Parts remembered by a worker before it starts anew; this bounds memory and
 # has no influence on the ids.
-REMEMBERED = 3_000_000
+REMEMBERED = 1_000_000
+# Text to encode at once: what a slice needs beside its ids is many times its size.
+ENCODED_BYTES = 2 << 20
 
 
 def _shown_bytes() -> dict[str, int]:

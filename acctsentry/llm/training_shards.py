@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from acctsentry.llm.byte_spans import mix
 from acctsentry.llm.sequence_packing import default_vocabulary
 from acctsentry.llm.tables import documents, text_slices
-from acctsentry.llm.token_ids import END_ID, encoder
+from acctsentry.llm.token_ids import ENCODED_BYTES, END_ID, encoder
 from acctsentry.session import output_dir
 
 SEQUENCE_IDS = 2048
@@ -89,7 +89,7 @@ def write_training_shards(docs: DataFrame, path: str, key: int, vocabulary: str
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, check = 0, 0
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=ENCODED_BYTES):
             counts = encoder(vocabulary).count(batch.column("text"))
             ids, check = ids + int(counts.sum()), zlib.crc32(counts, check)
         yield pa.RecordBatch.from_pydict({"part": pa.array([TaskContext.get().partitionId()], pa.int32()), "ids": [ids], "check": [check]})
@@ -107,7 +107,7 @@ def write_training_shards(docs: DataFrame, path: str, key: int, vocabulary: str
         part = TaskContext.get().partitionId()
         start, expected, expected_check = starts.value.get(part, (0, 0, 0))
         end, check, at = start + expected, 0, start
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=ENCODED_BYTES):
             ids, bounds = encoder(vocabulary).encode(batch.column("text"))
             check = zlib.crc32(np.diff(bounds), check)
             if at + len(ids) == total and total % length:

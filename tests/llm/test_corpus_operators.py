@@ -402,3 +402,20 @@ def test_pipeline_runs_from_start_to_end_and_goes_on(spark, root, tmp_path, monk
     monkeypatch.undo()
     docs.limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_encoder_memory_is_bounded():
+    """Over 1.5 million different made-up numbers, an encoder forgets old ones
+    and still gives the ids of a new encoder."""
+    import pyarrow as pa
+
+    from acctsentry.llm.sequence_packing import default_vocabulary
+    from acctsentry.llm.token_ids import TextEncoder
+
+    used = TextEncoder(default_vocabulary())
+    for first in range(1_000_000, 2_500_000, 250_000):
+        column = pa.array([" ".join(map(str, range(first, first + 250_000)))])
+        ids, bounds = used.encode(column)
+        assert len(used.known) <= 1_300_000
+    fresh_ids, fresh_bounds = TextEncoder(default_vocabulary()).encode(column)
+    assert (ids == fresh_ids).all() and (bounds == fresh_bounds).all()
