@@ -11,8 +11,9 @@ Boosting stops once ``PATIENCE`` rounds have brought no better ROC area on the
 validation split, and the model keeps the trees up to the best round.  MLlib
 can only stop on a loss, so rounds are fitted in growing runs: one pass over
 the validation rows gives the area after every round of a run, and a run that
-is too short to tell is fitted again with twice the rounds.  Every round draws
-its samples from its own seed, so a longer run begins with the same trees.
+is too short to tell is fitted again: with the rounds that are left to wait for
+if most of them have passed, else with twice as many.  Every round draws its
+samples from its own seed, so a longer run begins with the same trees.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ SCORE_PARTS = 10_000
 # Training rows per partition of the fitted data: every boosting level is a
 # job over all partitions, so small training sets use few partitions and
 # large ones spread over the cluster.
-ROWS_PER_FIT_PARTITION = 25_000
+ROWS_PER_FIT_PARTITION = 50_000
 DEFAULT_THRESHOLD = 0.5
 SETTINGS_FILE = "settings"
 
@@ -183,6 +184,18 @@ def first_rounds(model: PipelineModel, rounds: int) -> PipelineModel:
     return PipelineModel([assembler, shorter])
 
 
+def best_round(areas: Sequence[float], patience: int) -> int:
+    """The number of the first round that none of the ``patience`` rounds after
+    it beats, or of the best one if no round has had so many after it."""
+    best = 0
+    for i, area in enumerate(areas):
+        if area > areas[best]:
+            best = i
+        elif i - best >= patience:
+            break
+    return best + 1
+
+
 def fit_classifier(
     rows: DataFrame,
     features: Sequence[str] = S.FEATURES,
@@ -191,9 +204,9 @@ def fit_classifier(
     first_run: int = FIRST_ROUNDS,
 ) -> PipelineModel:
     """Fit on the rows of the train split (``split`` column) and keep the trees
-    up to the round with the best ROC area on the validation split, the first
-    of equal ones, which ``patience`` rounds or the most allowed have followed.
-    If the validation split lacks a label, ``patience`` rounds are kept.
+    up to the first round whose ROC area on the validation split none of the next
+    ``patience`` rounds beats, or the best of the most rounds allowed.  If the
+    validation split lacks a label, ``patience`` rounds are kept.
 
     The rows are hash-partitioned by account into a number of partitions
     that follows their count and sorted within each partition, so the
@@ -210,12 +223,13 @@ def fit_classifier(
     try:
         while True:
             model = classifier_pipeline(features, dict(params or {}, maxIter=rounds)).fit(fit_rows.where("split = 'train'"))
-            areas = auc_by_rounds(model, fit_rows.where("split = 'validation'")).where("auc IS NOT NULL")
-            best = areas.orderBy(F.desc("auc"), "rounds").first()
-            keep = min(patience, rounds) if best is None else best["rounds"]
-            if best is None or rounds == most or rounds - keep >= patience:
+            by_rounds = auc_by_rounds(model, fit_rows.where("split = 'validation'")).where("auc IS NOT NULL")
+            areas = [r["auc"] for r in by_rounds.orderBy("rounds").collect()]
+            keep = best_round(areas, patience) if areas else min(patience, rounds)
+            waited = rounds - keep
+            if not areas or rounds == most or waited >= patience:
                 return first_rounds(model, keep)
-            rounds = min(2 * rounds, most)
+            rounds = min(keep + patience if 2 * waited > patience else 2 * rounds, most)
     finally:
         fit_rows.unpersist()
 

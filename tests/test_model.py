@@ -133,3 +133,26 @@ def test_boosting_keeps_the_best_round_that_worse_ones_followed(spark):
     # Without both labels there is nothing to compare: the patience window is kept.
     one_label = rows.where("split = 'train' OR is_fraud = 0")
     assert M.fit_classifier(one_label, ["f1", "f2"], params, patience=3, first_run=4).stages[-1].getNumTrees == 3
+
+
+def test_boosting_fits_no_more_rounds_than_it_waits_for(spark, monkeypatch):
+    """With made-up rows and validation areas: a better round that comes after the
+    patience is over doesn't count, and a nearly finished wait isn't doubled."""
+    rows = spark.createDataFrame(
+        [(f"ACCT{i}", float(i % 10), i % 10 // 5, 1.0, "validation" if i % 3 == 0 else "train") for i in range(60)],
+        "acct_nbr string, f1 double, is_fraud int, weight double, split string",
+    )
+
+    def runs(areas: list[float], patience: int) -> tuple[list[int], int]:
+        fitted = []
+
+        def given(model, _):
+            fitted.append(model.stages[-1].getNumTrees)
+            return spark.createDataFrame(list(enumerate(areas[: fitted[-1]], 1)), "rounds int, auc double")
+
+        monkeypatch.setattr(M, "auc_by_rounds", given)
+        kept = M.fit_classifier(rows, ["f1"], {"maxDepth": 1, "maxIter": 20}, patience, first_run=6)
+        return fitted, kept.stages[-1].getNumTrees
+
+    assert runs([0.5, 0.7, 0.6, 0.6, 0.6, 0.8] + [0.9] * 14, patience=3) == ([6], 2)
+    assert runs([0.5, 0.6, 0.7, 0.7, 0.7, 0.75, 0.8, 0.9] + [0.8] * 12, patience=6) == ([6, 12, 14], 8)
