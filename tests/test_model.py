@@ -156,3 +156,25 @@ def test_boosting_fits_no_more_rounds_than_it_waits_for(spark, monkeypatch):
 
     assert runs([0.5, 0.7, 0.6, 0.6, 0.6, 0.8] + [0.9] * 14, patience=3) == ([6], 2)
     assert runs([0.5, 0.6, 0.7, 0.7, 0.7, 0.75, 0.8, 0.9] + [0.8] * 12, patience=6) == ([6, 12, 14], 8)
+
+
+def test_boosting_goes_on_from_the_trees_it_has(spark, monkeypatch):
+    """With made-up rows and validation areas that rise for 12 rounds: every round
+    is fitted once, and rows in several partitions give a working model too."""
+    draw = np.random.default_rng(2)
+    x = draw.normal(size=(400, 2))
+    rows = spark.createDataFrame(
+        [(f"ACCT{i}", float(a), float(b), int(a * b > 0), 1.0, "validation" if i % 4 == 0 else "train") for i, (a, b) in enumerate(x)],
+        "acct_nbr string, f1 double, f2 double, is_fraud int, weight double, split string",
+    )
+    grown, add = [], M.Boosting._add_tree
+    monkeypatch.setattr(M.Boosting, "_add_tree", lambda self: (grown.append(len(self.trees)), add(self))[1])
+    real = M.auc_by_rounds
+    for per_partition in (1000, 150):
+        grown.clear()
+        monkeypatch.setattr(M, "ROWS_PER_FIT_PARTITION", per_partition)
+        monkeypatch.setattr(M, "auc_by_rounds", lambda model, _: spark.createDataFrame(
+            [(r, min(r, 12) / 20) for r in range(1, model.stages[-1].getNumTrees + 1)], "rounds int, auc double"))
+        kept = M.fit_classifier(rows, ["f1", "f2"], {"maxDepth": 3, "stepSize": 0.3, "maxIter": 40}, 5, first_run=4)
+        assert grown == list(range(17)) and kept.stages[-1].getNumTrees == 12
+        assert real(kept, rows.where("split = 'validation'")).where("rounds = 12").first()["auc"] > 0.9
