@@ -268,11 +268,19 @@ def active_days(rows: DataFrame, segment_row_ids: int = SEGMENT_ROW_IDS) -> Data
     number of rows, which are stitched together.
     """
     segment = F.floor(F.col(S.ROW_ID) / F.lit(segment_row_ids)).cast("long")
-    parts = rows.select(
-        ACCT, "tx_date", segment.alias("segment"), S.ROW_ID, F.lit(1).alias("n"), F.lit(0).cast("long").alias("switches"),
-        F.col("channel_code").alias("first_channel"), F.col("channel_code").alias("last_channel"),
-    )
-    return _stitch(_stitch(parts, [ACCT, "tx_date", "segment"], S.ROW_ID), [ACCT, "tx_date"], "segment")
+    within, channel = [ACCT, "tx_date", "segment"], F.col("channel_code")
+    w = Window.partitionBy(*within).orderBy(S.ROW_ID)
+    # Single rows are sorted with nothing but what their order and channel need.
+    ordered = rows.select(ACCT, "tx_date", segment.alias("segment"), S.ROW_ID, "channel_code").withColumn(
+        "changed", (F.row_number().over(w) > 1) & F.coalesce(F.lag(channel).over(w) != channel, F.lit(True))
+    )
+    parts = ordered.groupBy(*within).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("changed").alias("switches"),
+        F.min_by(channel, S.ROW_ID).alias("first_channel"),
+        F.max_by(channel, S.ROW_ID).alias("last_channel"),
+    )
+    return _stitch(parts, [ACCT, "tx_date"], "segment")
 
 
 def channel_switch_ratio(rows: DataFrame, segment_row_ids: int = SEGMENT_ROW_IDS) -> DataFrame:

@@ -104,3 +104,13 @@ def test_prepared_rows_give_the_same_features(spark, table_dir):
     prepared = SN.assemble_transactions(txn, accounts, customers)
     want = FT.account_features(txn, accounts).orderBy("acct_nbr").collect()
     assert FT.account_features_prepared(prepared).orderBy("acct_nbr").collect() == want
+
+
+def test_channel_switches_sort_narrow_rows(spark, table_dir):
+    """Only the account, day, segment, row id and channel of single rows are sorted."""
+    plan = FR.channel_switch_ratio(spark, table_dir)._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Window" or "row_id" not in plan.simpleString(1000):
+        plan = plan.children().head()
+    while plan.nodeName() == "Window":
+        plan = plan.children().head()
+    assert plan.output().size() <= 5
