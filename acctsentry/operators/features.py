@@ -357,15 +357,16 @@ def counterparty_diversity(rows: DataFrame) -> DataFrame:
     )
 
 
-def approx_counterparty_counts(rows: DataFrame, relative_sd: float = 0.02) -> DataFrame:
-    """Approximate distinct counterparties per account (HyperLogLog++).
+def approx_counterparty_counts(rows: DataFrame, log_size: int = 12) -> DataFrame:
+    """Approximate distinct counterparties per account (HyperLogLog sketches).
 
     One partial aggregation without the (account, counterparty) shuffle;
-    ``total_transactions`` stays exact.
+    ``total_transactions`` stays exact.  A sketch grows with the counterparties
+    it has seen, up to ``2 ** log_size`` cells, so most accounts need few bytes.
     """
     cp = F.col("own_trans_acct")
     agg = rows.groupBy(ACCT).agg(
-        F.approx_count_distinct(cp, relative_sd).alias("approx_unique_counterparties"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(cp, log_size)).alias("approx_unique_counterparties"),
         F.count(cp).alias("total_transactions"),
     )
     return agg.select(

@@ -114,3 +114,11 @@ def test_channel_switches_sort_narrow_rows(spark, table_dir):
     while plan.nodeName() == "Window":
         plan = plan.children().head()
     assert plan.output().size() <= 5
+
+
+def test_approx_counterparty_counts_keep_few_values_exactly(spark):
+    """With made-up accounts of 150 counterparties each, sketches that start small
+    hold every value, which cells of a fixed number don't."""
+    rows = spark.range(6000).selectExpr("concat('ACCT', id % 40) AS acct_nbr", "concat('OTHER', id) AS own_trans_acct")
+    counts = FT.approx_counterparty_counts(rows).select("approx_unique_counterparties").distinct().collect()
+    assert [r[0] for r in counts] == [150]
