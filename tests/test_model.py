@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from acctsentry.operators import boosting as B
 from acctsentry.operators import model as M
 from acctsentry.plans import model_jobs as MJ
 from acctsentry.plans import model_jobs_sql as MS
@@ -178,3 +179,22 @@ def test_boosting_goes_on_from_the_trees_it_has(spark, monkeypatch):
         kept = M.fit_classifier(rows, ["f1", "f2"], {"maxDepth": 3, "stepSize": 0.3, "maxIter": 40}, 5, first_run=4)
         assert grown == list(range(17)) and kept.stages[-1].getNumTrees == 12
         assert real(kept, rows.where("split = 'validation'")).where("rounds = 12").first()["auc"] > 0.9
+
+
+def test_a_tree_of_one_partition_counts_half_the_rows_below_its_root(monkeypatch):
+    rng, rows, depth = np.random.default_rng(5), 4000, 5
+    bins = rng.integers(0, B.BINS, (3, rows)).astype(np.uint8)
+    drawn = np.where(rng.random(rows) < 0.8, rng.integers(1, 9, rows), 0).astype(float)
+    gradient = drawn * np.where(bins[0] + bins[1] > rng.integers(0, 60, rows), 2.0, -2.0)
+    block = B.Block(bins, np.sign(gradient), drawn, np.zeros(rows), drawn, gradient)
+    best = B._best_split(3, seed=1)
+    by_level = B._empty_tree(depth)
+    for level in range(depth):
+        B._split(by_level, map(best, B._count(by_level, level)([block])))
+    counted, sums = [], B._sums
+    monkeypatch.setattr(B, "_sums", lambda block, rows, node: (counted.append(len(rows)), sums(block, rows, node))[1])
+    (tree,) = B._all_levels(depth, best)([block])
+    assert (tree.feature >= 0).sum() > depth
+    for found, expected in zip(tree, by_level):
+        np.testing.assert_array_equal(found, expected)
+    assert len(counted) == depth and all(n <= counted[0] / 2 for n in counted[1:])
