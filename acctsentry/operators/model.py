@@ -64,6 +64,8 @@ SCORE_PARTS = 10_000
 # a tree costs more than counting this many rows, so small training sets use few
 # partitions and large ones spread over the cluster.
 ROWS_PER_FIT_PARTITION = 500_000
+# Validation accounts per partition: each is scored by hundreds of trees.
+ROWS_PER_SCORE_PARTITION = 10_000
 DEFAULT_THRESHOLD = 0.5
 SETTINGS_FILE = "settings"
 
@@ -209,7 +211,7 @@ def fit_classifier(
     ``patience`` rounds beats, or the best of the most rounds allowed.  If the
     validation split lacks a label, ``patience`` rounds are kept.
 
-    The rows are hash-partitioned by account into a number of partitions
+    The train rows are hash-partitioned by account into a number of partitions
     that follows their count and sorted within each partition, so the
     row subsamples (drawn per partition from the seed) repeat from run to
     run whatever the upstream partitioning and the number of cores.
@@ -217,17 +219,20 @@ def fit_classifier(
     selected = rows.where(F.col("split").isin("train", "validation")).select(
         ACCT, "split", *features, F.col(LABEL).cast("double").alias(LABEL), "weight"
     )
+    train, held_out = (selected.where(F.col("split") == split) for split in ("train", "validation"))
     parts = max(1, -(-selected.count() // ROWS_PER_FIT_PARTITION))
-    fit_rows = selected.repartition(parts, ACCT).sortWithinPartitions(ACCT).drop(ACCT).persist()
+    fit_rows = train.repartition(parts, ACCT).sortWithinPartitions(ACCT).drop(ACCT).persist()
+    score_parts = max(1, -(-held_out.count() // ROWS_PER_SCORE_PARTITION))
+    score_rows = held_out.repartition(score_parts, ACCT).drop(ACCT).persist()
     settings = dict(TREE_PARAMS, **(params or {}))
     most = settings["maxIter"]
     rounds = min(first_run, most)
-    boosting = Boosting(fit_rows.where("split = 'train'"), features, LABEL, "weight", settings)
+    boosting = Boosting(fit_rows, features, LABEL, "weight", settings)
     try:
         while True:
             boosting.grow(rounds)
             model = PipelineModel([feature_vector(features), boosting.model()])
-            by_rounds = auc_by_rounds(model, fit_rows.where("split = 'validation'")).where("auc IS NOT NULL")
+            by_rounds = auc_by_rounds(model, score_rows).where("auc IS NOT NULL")
             areas = [r["auc"] for r in by_rounds.orderBy("rounds").collect()]
             keep = best_round(areas, patience) if areas else min(patience, rounds)
             if not areas or rounds == most or rounds - keep >= patience:
@@ -236,6 +241,7 @@ def fit_classifier(
     finally:
         boosting.close()
         fit_rows.unpersist()
+        score_rows.unpersist()
 
 
 def score_accounts(model: PipelineModel, rows: DataFrame, keep: Iterable[str] = (ACCT,)) -> DataFrame:

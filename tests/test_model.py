@@ -198,3 +198,16 @@ def test_a_tree_of_one_partition_counts_half_the_rows_below_its_root(monkeypatch
     for found, expected in zip(tree, by_level):
         np.testing.assert_array_equal(found, expected)
     assert len(counted) == depth and all(n <= counted[0] / 2 for n in counted[1:])
+
+
+def test_validation_rows_are_scored_in_parallel(spark, monkeypatch):
+    """Made-up rows: the rows to fit stay together, those to score are spread."""
+    rows = spark.createDataFrame(
+        [(f"ACCT{i}", float(i % 9), i % 2, 1.0, "validation" if i % 4 == 0 else "train") for i in range(400)],
+        "acct_nbr string, f1 double, is_fraud int, weight double, split string",
+    )
+    seen, real = [], M.auc_by_rounds
+    monkeypatch.setattr(M, "ROWS_PER_SCORE_PARTITION", 30)
+    monkeypatch.setattr(M, "auc_by_rounds", lambda model, held_out: (seen.append(held_out), real(model, held_out))[1])
+    M.fit_classifier(rows, ["f1"], {"maxDepth": 1, "maxIter": 2}, 1, first_run=2)
+    assert seen[0].rdd.getNumPartitions() == 4 and seen[0].count() == 100
